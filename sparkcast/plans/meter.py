@@ -225,3 +225,48 @@ def meter_ar_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = active_power(spark, tables_dir)
     train = F.col("_pos") < fraction_cut(F.col("_n"), 7, 10)
     return ar1_on_differences(s, ["meter_id"], "bucket", "value", train)
+
+
+def meter_group_mean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training-mean forecaster fitted per meter through the bring-your-own-model runner;
+    a meter without training rows gets an error reason instead of failing the job."""
+    from sparkcast.models.per_group import MEAN_MODEL, fit_per_group, training_mean
+    s = position_and_count(active_power(spark, tables_dir), ["meter_id"], "bucket")
+    s = s.select("meter_id", "value", (F.col("_pos") < fraction_cut(F.col("_n"), 7, 10)).alias("is_train"))
+    m = fit_per_group(s, ["meter_id"], training_mean, MEAN_MODEL)
+    return m.select("meter_id", "n_train", "mean", "error")
+
+
+def write_models(models: DataFrame, path: str) -> None:
+    """Save model rows for later scoring."""
+    models.write.mode("overwrite").parquet(path)
+
+
+def ar1_fit_full(series: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:
+    """One-lag autoregression on differences over the whole series, with the residual
+    standard deviation and the last observed state needed to continue the recursion."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    wall = Window.partitionBy(*keys)
+    s = series.withColumn("_d", F.col(value) - F.lag(value).over(w))
+    s = s.withColumn("_x", F.lag("_d").over(w))
+    ok = F.col("_d").isNotNull() & F.col("_x").isNotNull()
+    var_x = F.var_pop(F.when(ok, F.col("_x"))).over(wall)
+    s = (s.withColumn("_b", F.when(var_x > 0, F.regr_slope(F.when(ok, F.col("_d")), F.when(ok, F.col("_x"))).over(wall)))
+         .withColumn("_a", F.when(var_x > 0, F.regr_intercept(F.when(ok, F.col("_d")), F.when(ok, F.col("_x"))).over(wall))))
+    s = s.withColumn("_a", F.coalesce("_a", F.avg("_d").over(wall), F.lit(0.0))).withColumn("_b", F.coalesce("_b", F.lit(0.0)))
+    resid = F.col("_d") - (F.col("_a") + F.col("_b") * F.coalesce(F.col("_x"), F.lit(0.0)))
+    return s.groupBy(*keys).agg(
+        F.first("_b").alias("slope"), F.first("_a").alias("intercept"),
+        F.coalesce(F.sqrt(F.avg(resid * resid)), F.lit(0.0)).alias("sigma"),
+        F.max_by(value, order).alias("last_value"),
+        F.coalesce(F.max_by("_d", order), F.lit(0.0)).alias("last_diff"),
+        F.max(order).alias("last_ts"))
+
+
+def meter_sample_paths(spark: SparkSession, tables_dir: str, num_samples: int = 100, seed: int = 0) -> DataFrame:
+    """100 sample paths of the next 84 buckets per meter from a one-lag autoregression on
+    differences with Gaussian noise; each drawn value is the next step's input."""
+    from sparkcast.models.sampling import ar1_sample_paths
+    fit = ar1_fit_full(active_power(spark, tables_dir), ["meter_id"], "bucket", "value")
+    fit = fit.withColumn("freq_hours", F.lit(FREQ_HOURS))
+    return ar1_sample_paths(fit, ["meter_id"], HORIZON, num_samples, seed)

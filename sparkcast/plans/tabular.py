@@ -58,3 +58,67 @@ def tabular_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = training_rows(spark, tables_dir)
     return t.groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"),
                                   *[F.avg(f).alias(f"mean_{f}") for f in FEATURES])
+
+
+def tree_budget(spark: SparkSession, tables_dir: str) -> tuple[int | None, int | None]:
+    """(run_id, max_leaf_nodes) of the latest valid decision-tree run, or (None, None)."""
+    from sparkcast.plans.runs import tree_settings
+    runs_df = read_table(spark, tables_dir, "training_runs")
+    s = tree_settings(runs_df).where("valid").join(runs_df.select("run_id", "submitted_at"), "run_id")
+    best = s.orderBy(F.col("submitted_at").desc(), F.col("run_id").desc()).limit(1).collect()
+    if not best:
+        return None, None
+    return best[0]["run_id"], best[0]["max_leaf_nodes"]
+
+
+def fit_tree_job(spark: SparkSession, tables_dir: str):
+    from sparkcast.models.tree import fit_tree
+    run_id, leaves = tree_budget(spark, tables_dir)
+    train = training_rows(spark, tables_dir).where(complete())
+    return run_id, leaves, fit_tree(train, "label", FEATURES, leaves), train
+
+
+def tabular_tree_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a tree with the latest valid run's leaf budget, save it, and report it."""
+    from sparkcast.models.tree import depth_for_leaves, save, score
+    from sparkcast.session import new_subdir
+    run_id, leaves, model, train = fit_tree_job(spark, tables_dir)
+    path = new_subdir(spark, "tree-model")
+    save(model, path)
+    tree = model.stages[2]
+    acc = score(model, train, ["label"]).agg(F.avg((F.col("label") == F.col("predicted_label")).cast("double"))).collect()[0][0]
+    return spark.createDataFrame(
+        [(run_id, leaves, depth_for_leaves(leaves), tree.depth, tree.numNodes, float(acc), path)],
+        "run_id bigint, max_leaf_nodes int, max_depth int, depth int, num_nodes int, train_accuracy double, model_path string")
+
+
+def tabular_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every scoring row with the saved tree: file_name, line_no, predicted_label.
+
+    The loaded model's tree is broadcast with the task closure, so each executor holds one
+    copy however many rows it scores.
+    """
+    from sparkcast.models.tree import load, save, score
+    from sparkcast.session import new_subdir
+    _run, _leaves, model, _train = fit_tree_job(spark, tables_dir)
+    path = new_subdir(spark, "tree-model")
+    save(model, path)
+    return score(load(path), scoring_rows(spark, tables_dir), ["file_name", "line_no"])
+
+
+def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save a fitted tree, reload it and compare its predictions with the original's on
+    every training and scoring row."""
+    from sparkcast.models.tree import load, save, score
+    from sparkcast.session import new_subdir
+    _run, _leaves, model, _train = fit_tree_job(spark, tables_dir)
+    path = new_subdir(spark, "tree-model")
+    save(model, path)
+    everything = rows(spark, tables_dir)
+    a = score(model, everything, ["file_name", "line_no"]).withColumnRenamed("predicted_label", "a")
+    b = score(load(path), everything, ["file_name", "line_no"]).withColumnRenamed("predicted_label", "b")
+    j = a.join(b, ["file_name", "line_no"], "full")
+    same = F.col("a").eqNullSafe(F.col("b"))
+    return j.agg(F.lit("decision_tree").alias("model"), F.count(F.lit(1)).alias("n_rows"),
+                 F.count(F.when(same, 1)).alias("n_identical")).withColumn(
+        "identical", F.col("n_rows") == F.col("n_identical"))
