@@ -106,7 +106,7 @@ def tabular_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score(load(path), scoring_rows(spark, tables_dir), ["file_name", "line_no"])
 
 
-def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tree_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save a fitted tree, reload it and compare its predictions with the original's on
     every training and scoring row."""
     from sparkcast.models.tree import load, save, score
