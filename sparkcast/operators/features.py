@@ -58,3 +58,12 @@ def future_index(last: DataFrame, keys: list[str], last_ts: str, freq_hours: int
         *keys, F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("step"), last_ts
     ).select(*keys, F.col("step").cast("int").alias("step"),
              F.timestamp_add("HOUR", F.col("step") * freq_hours, F.col(last_ts)).alias("ts"))
+
+
+def forward_fill(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
+    """Carry the last non-NULL value forward per series; leading gaps stay NULL."""
+    w = _w(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    out = df
+    for c in cols:
+        out = out.withColumn(c, F.last(c, ignorenulls=True).over(w))
+    return out
