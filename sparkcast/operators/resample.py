@@ -15,24 +15,25 @@ def fill_grid_gaps(df: DataFrame, keys: list[str], bucket: str, freq: str,
                    fill: dict[str, Column]) -> DataFrame:
     """Insert the missing buckets between each series' first and last bucket.
 
-    One window per series finds the next present bucket; the gap in between is generated
-    with ``sequence``. No join against a separate grid is needed, so the only shuffle is the
-    one that clusters rows by series key. ``fill`` gives the value of each column in a
-    generated bucket; columns not named are NULL.
+    One window per series finds the next present bucket; each present row then expands,
+    in a single ``explode``, into itself followed by the empty buckets up to the next one.
+    There is no join against a separate grid and no union, so the input is scanned and
+    shuffled once. ``fill`` gives the value of each column in a generated bucket; columns
+    not named are NULL.
     """
     step = F.expr(f"INTERVAL {freq}")
     w = Window.partitionBy(*keys).orderBy(bucket)
-    nxt = F.lead(bucket).over(w)
-    with_next = df.withColumn("_next", nxt)
-    gap_start = F.col(bucket) + step
-    gap_end = F.col("_next") - step
-    gaps = (with_next.where(F.col("_next") > gap_start)
-            .select(*keys, F.explode(F.sequence(gap_start, gap_end, step)).alias(bucket)))
     others = [c for c in df.columns if c not in keys and c != bucket]
-    gaps = gaps.select(*keys, bucket, *[
-        (fill[c] if c in fill else F.lit(None)).cast(df.schema[c].dataType).alias(c)
-        for c in others])
-    return df.unionByName(gaps)
+    d = df.withColumn("_next", F.lead(bucket).over(w))
+    here = F.struct(F.col(bucket).alias(bucket), *[F.col(c).alias(c) for c in others])
+    gap = F.when(F.col("_next") > F.col(bucket) + step,
+                 F.sequence(F.col(bucket) + step, F.col("_next") - step, step))
+
+    def filled(t):
+        return F.struct(t.alias(bucket), *[(fill[c] if c in fill else F.lit(None)).cast(df.schema[c].dataType).alias(c)
+                                           for c in others])
+    items = F.when(gap.isNull(), F.array(here)).otherwise(F.concat(F.array(here), F.transform(gap, filled)))
+    return d.select(*keys, F.explode(items).alias("_i")).select(*keys, "_i.*")
 
 
 def resample_sum(df: DataFrame, keys: list[str], ts: str, freq: str, cols: list[str],
