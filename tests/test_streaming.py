@@ -66,3 +66,12 @@ def test_trade_stream_equals_batch(spark, data_root):
     exp = v.groupBy("venue", "ts").agg(F.sum("traded_volume").alias("volume"),
                                        F.sum("number_of_trades").alias("trades"), F.count(F.lit(1)).alias("bins"))
     assert_same_rows(got, exp.toPandas())
+
+
+def test_stream_scoring_matches_batch_scoring(spark, data_root):
+    from sparkcast.plans import tabular
+    from sparkcast.streaming.scoring import tabular_stream_scoring
+    tables = f"{data_root}/sf0.01"
+    got = tabular_stream_scoring(spark, tables)
+    exp = tabular.tabular_batch_scoring(spark, tables)
+    assert_same_rows(got, exp.toPandas())
