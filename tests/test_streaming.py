@@ -75,3 +75,14 @@ def test_stream_scoring_matches_batch_scoring(spark, data_root):
     got = tabular_stream_scoring(spark, tables)
     exp = tabular.tabular_batch_scoring(spark, tables)
     assert_same_rows(got, exp.toPandas())
+
+
+def test_stream_forecast_values_match_the_batch_grid(spark, data_root):
+    from sparkcast.plans import meter
+    from sparkcast.streaming.forecast import meter_stream_forecast
+    tables = f"{data_root}/sf0.01"
+    got = meter_stream_forecast(spark, tables).select("meter_id", "bucket", "value")
+    grid = meter.active_power(spark, tables)
+    j = got.join(grid.withColumnRenamed("value", "batch"), ["meter_id", "bucket"], "left")
+    assert j.count() > 0
+    assert j.where("batch IS NULL OR abs(value - batch) > 1e-9").count() == 0
