@@ -25,7 +25,9 @@ def parse_series(lines: DataFrame, body: str = "body") -> DataFrame:
     start = parse_start(F.col("_j.start"))
     target = numbers(F.col("_j.target"))
     reason = (F.when(F.col("_body").isNull() | (F.trim("_body") == ""), "empty")
-              .when(F.json_object_keys("_body").isNull(), "unparsable")
+              .when(F.col("_j").isNull() | (F.col("_j.start").isNull() & F.col("_j.target").isNull()
+                                            & F.col("_j.cat").isNull() & F.col("_j.dynamic_feat").isNull()),
+                    "unparsable")
               .when(start.isNull(), "no start")
               .when(F.col("_j.target").isNull() | (F.size(F.col("_j.target")) == 0), "empty target"))
     return p.select(*others, start.alias("start"), target.alias("target"),

@@ -142,3 +142,19 @@ def test_series_quarantine_reasons(spark, odd):
     from sparkcast.sources.series import parse_series
     reasons = {r["reason"] for r in parse_series(series.lines(spark, odd)).collect()}
     assert {"empty", "empty target"} <= reasons
+
+
+def test_series_lines_accept_both_nan_spellings(spark):
+    from sparkcast.plans.series import series_lines_ingest
+    # made-up packed-series lines: bare NaN, quoted "NaN", a T separator, a cut-off line,
+    # an empty line and an empty target
+    bodies = ['{"start": "2026-01-05 00:00:00", "target": [1.5, NaN, 2]}',
+              '{"start": "2026-01-05T02:00:00", "target": ["NaN", 3], "cat": 1}',
+              '{"start": "2026-01-05 00:00:00", "target": [1.5, 2',
+              '',
+              '{"start": "2026-01-05 00:00:00", "target": []}']
+    d = tempfile.mkdtemp(prefix="series-")
+    spark.createDataFrame([("train/a.json", i + 1, b) for i, b in enumerate(bodies)],
+                          "file_name string, line_no bigint, body string").write.parquet(f"{d}/series_lines.parquet")
+    rows = sorted((r["line_no"], r["step"], r["value"]) for r in series_lines_ingest(spark, d).collect())
+    assert rows == [(1, 0, 1.5), (1, 1, None), (1, 2, 2.0), (2, 0, None), (2, 1, 3.0)]
