@@ -20,19 +20,15 @@ def parse_day_first(date: Column, time: Column) -> Column:
     """``d/M/yyyy`` plus ``HH:mm:ss`` to TIMESTAMP_NTZ; NULL when either part does not parse.
 
     Days and months may be unpadded. Invalid calendar dates (31/2) give NULL rather than an
-    error, so one bad line cannot fail an ANSI-mode job.
+    error, so one bad line cannot fail an ANSI-mode job. Parts are split and cast, not
+    matched by regular expressions, to keep the per-row cost low.
     """
-    dre = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$"
-    tre = r"^\s*(\d{1,2}):(\d{2})(?::(\d{2}))?\s*$"
-
-    def part(c, rx, i):
-        return F.regexp_extract(c, rx, i).try_cast("int")
-
-    sec = F.coalesce(part(time, tre, 3), F.lit(0))
-    ok = date.rlike(dre) & time.rlike(tre)
-    return F.when(ok, F.try_make_timestamp_ntz(
-        part(date, dre, 3), part(date, dre, 2), part(date, dre, 1),
-        part(time, tre, 1), part(time, tre, 2), sec))
+    d = F.split(F.trim(date), "/")
+    t = F.split(F.trim(time), ":")
+    ok = (F.size(d) == 3) & (F.size(t).between(2, 3)) & (F.length(F.get(d, 2)) == 4)
+    part = lambda a, i: F.get(a, i).try_cast("int")
+    sec = F.when(F.size(t) == 3, part(t, 2)).otherwise(F.lit(0))
+    return F.when(ok, F.try_make_timestamp_ntz(part(d, 2), part(d, 1), part(d, 0), part(t, 0), part(t, 1), sec))
 
 
 def measure_value(c: Column) -> Column:
