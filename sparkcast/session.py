@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,21 +56,25 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_subdir(spark: SparkSession, name: str) -> str:
-    """A folder under the work dir that no earlier run used."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[5:]
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared work folder (survives executor loss)."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """A fresh folder name under the work dir, with the file system it lies on spelled out.
+
+    The folder itself is made by whoever first writes to it.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(work_dir(spark))
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    if full.startswith("file:/") and not full.startswith("file://"):
+        full = "file://" + full[len("file:"):]
+    return f"{full.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write a result once to the shared work folder and go on from the written table.
+
+    Later steps neither recompute it nor depend on the executors that made it.
+    """
+    path = new_subdir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
