@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkcast.session import settle
 
 
+def spanning_links(links: DataFrame, most_nodes: int = 500_000) -> DataFrame:
+    """Fewer links ``a, b`` with the same connected components.
+
+    A task passes a link on only if it ties together what its earlier links left apart, so many
+    links among few nodes shrink to less than one per node. A task that has met ``most_nodes``
+    nodes forgets them and starts anew, which costs some links more and loses none.
+    """
+    def run(batches):
+        above: dict = {}
+
+        def top(x):
+            while (up := above.setdefault(x, x)) != x:
+                above[x] = x = above[up]
+            return x
+
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+                x, y = top(a), top(b)
+                keep.append(x != y)
+                above[x] = y
+            yield batch.filter(pa.array(keep, pa.bool_()))
+            if len(above) > most_nodes:
+                above.clear()
+
+    return links.select("a", "b").mapInArrow(run, links.select("a", "b").schema)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``); a component is its smallest node.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcast.llm.components import connected_components
+from sparkcast.llm.components import connected_components, spanning_links
 from sparkcast.llm.words import table
 from sparkcast.session import settle, ship_package
 
@@ -150,10 +150,11 @@ def changed_keys(part: int, key: Column, changes: list[int]) -> Column:
                        lambda c: F.struct(F.lit(part).alias("part"), key.bitwiseXOR(c).alias("key")))
 
 
-def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """All pairs ``a < b`` of different fingerprints that differ in at most ``distance`` bits.
+def close_links(prints: DataFrame, distance: int = 4) -> DataFrame:
+    """Links ``a < b`` that tie together all fingerprints that differ in at most ``distance`` bits.
 
-    ``prints`` has one row per fingerprint. One side of the search is keyed by each part's
+    Pairs that other links already tie together are left out where they are found, so a large
+    group of near-copies gives about as many links as fingerprints. ``prints`` has one row per fingerprint. One side of the search is keyed by each part's
     bits, the other by those bits with up to the part's threshold of them changed.
     """
     n, both = bit_agreement(prints)
@@ -168,9 +169,10 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
     left = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*keyed)).alias("at"))
     right = prints.select(F.col("fingerprint").alias("b"), F.explode(F.concat(*probes)).alias("at"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return (left.select("a", "at.*").join(right.select("b", "at.*"), ["part", "key"])
-            .where((F.col("a") != F.col("b")) & near)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    pairs = (left.select("a", "at.*").join(right.select("b", "at.*"), ["part", "key"])
+             .where((F.col("a") != F.col("b")) & near)
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    return spanning_links(pairs).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
@@ -183,7 +185,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
     """
     prints = settle(fingerprints(docs, shingle_words, seed), "fingerprints")
     groups = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-groups")
-    found = connected_components(close_pairs(groups, distance))
+    found = connected_components(close_links(groups, distance))
     members = groups.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = members.groupBy("component").agg(F.min("first").alias("component_id"))
