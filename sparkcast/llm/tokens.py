@@ -17,6 +17,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class TokenSettings:
     block_ids: int = 1 << 16
     level: int = 3
     words_apart: bool = False
-    most_words: int = 500_000
+    most_words: int = 800_000
 
 
 class PlaneWriter:
@@ -136,6 +137,12 @@ class Encoder:
             self.known[w] = self.known[stem] + (self.known[tail] if tail else b"")
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str, st: TokenSettings) -> Encoder:
+    """The encoder of this Python worker; its remembered words serve all of the worker's tasks."""
+    return Encoder(tokenizer_json, st)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, settings: TokenSettings | None = None) -> DataFrame:
     """Write the ids of all documents in ascending ``doc_id`` order; returns the list of files.
 
@@ -170,7 +177,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, setting
         for b in batches:
             for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
                 if out is None:
-                    encoder = Encoder(vocabulary.value, st)
+                    encoder = encoder_of(vocabulary.value, st)
                     path, stream = create(folder, f"part-{TaskContext.get().partitionId():06d}", ".ids")
                     out = PlaneWriter(stream, st.level)
                 got = encoder.encode(text or b"") + end
