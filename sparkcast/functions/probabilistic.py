@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 def sample_quantiles(paths: DataFrame, keys: list[str], quantiles=(0.1, 0.5, 0.9),
                      value: str = "value") -> DataFrame:
-    """Exact linearly interpolated quantiles of the non-NULL sample values per key and step.
+    """Exact linearly interpolated quantiles of the non-NULL sample values per key and step;
+    NULL where a step has no other values.
 
     ``percentile`` interpolates at 0-based position ``(k-1)q`` of the sorted values. The
     aggregate holds one key's samples (samples × 1 value per step), which is bounded by the
     number of sample paths, not by the data size.
     """
     qs = [float(q) for q in quantiles]
-    agg = paths.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.percentile(value, F.array(*[F.lit(q) for q in qs])).alias("_qv"))
+    none = F.array(*[F.lit(None).cast("double") for _ in qs])
+    agg = paths.groupBy(*keys).agg(
+        F.coalesce(F.percentile(value, F.array(*[F.lit(q) for q in qs])), none).alias("_qv"))
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_qv").alias("value"))
     return agg.select(*keys, F.inline(pairs))
 
@@ -31,9 +33,9 @@ def interval_quantiles(confidence: float) -> tuple[float, float]:
 
 def prediction_interval(paths: DataFrame, keys: list[str], confidence: float = 80,
                         value: str = "value") -> DataFrame:
-    """lower, median and upper per key from the sample paths."""
+    """lower, median and upper per key from the sample paths; NULL where all samples are."""
     lo, hi = interval_quantiles(confidence)
-    agg = paths.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+    agg = paths.groupBy(*keys).agg(
         F.percentile(value, F.array(F.lit(lo), F.lit(0.5), F.lit(hi))).alias("_q"))
     return agg.select(*keys, F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("median"),
                       F.col("_q")[2].alias("upper"))

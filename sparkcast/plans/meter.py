@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from sparkcast.functions.times import wall_seconds
 from sparkcast.models.autoregression import ar1_on_differences
 from sparkcast.operators.features import difference, future_index, lag_matrix, seasonal_lags
 from sparkcast.operators.resample import resample_sum
@@ -159,8 +160,7 @@ def meter_forecast_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
     m0 = F.timestamp_add("HOUR", F.lit(-168), m1)
     s = s.select("*", F.explode(F.array(m0, m1)).alias("origin"))
     min_origin = F.timestamp_add("HOUR", F.lit(HORIZON * FREQ_HOURS), F.col("_first"))
-    step = ((F.unix_micros(F.col("bucket").cast("timestamp")) - F.unix_micros(F.col("origin").cast("timestamp")))
-            / (FREQ_HOURS * 3600 * 1_000_000)).cast("int")
+    step = ((wall_seconds(F.col("bucket")) - wall_seconds(F.col("origin"))) / (FREQ_HOURS * 3600)).cast("int")
     s = s.where((F.col("origin") >= min_origin) & (F.col("origin") <= F.col("_last")))
     s = s.where((F.col("bucket") >= F.timestamp_add("HOUR", F.lit(-168), F.col("origin")))
                 & (F.col("bucket") < F.timestamp_add("HOUR", F.lit(168), F.col("origin"))))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 
 def table_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -19,11 +19,22 @@ def table_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return r.parquet(path)
 
 
-def batch_sink(sink: str):
-    """foreachBatch writer: batch N goes to ``<sink>/batch_id=N``, replacing any earlier
-    attempt at the same batch."""
+def correcting_sink(rows_dir: str, sink: str, prepare, keys: list[str], day: Column, summarize):
+    """foreachBatch writer of sums that any later row can still correct.
+
+    Each batch's ``prepare``d rows are kept by ``day``. The keys that a batch touches are then
+    summed anew from all kept rows of those days, each distinct row once, and written as the
+    batch's part of the sink. So no row is too late, and the stream needs no state but its
+    checkpoint; a replayed batch replaces its own rows and sums.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        rows = prepare(df).distinct().withColumn("day", day)
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{rows_dir}/batch_id={batch_id}")
+        schema = T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])
+        kept = df.sparkSession.read.schema(schema).option("basePath", rows_dir).parquet(f"{rows_dir}/batch_id=*")
+        touched = kept.where(F.col("batch_id") == batch_id).select("day", *keys).distinct()
+        again = kept.join(touched, ["day", *keys], "left_semi").drop("batch_id", "day").distinct()
+        summarize(again).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
     return write
 
 

@@ -6,31 +6,29 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkcast.session import new_subdir
 from sparkcast.sources.meter import MEASURES, RAW_SCHEMA, with_parsed
-from sparkcast.sources.trades import BIN_IDENTITY, PRICES, minute_ts, reject_reason
-from sparkcast.streaming import batch_sink, event_time, latest_per_key, run_to_end, table_stream, wall_time
+from sparkcast.sources.trades import PRICES, minute_ts, reject_reason
+from sparkcast.streaming import correcting_sink, latest_per_key, run_to_end, table_stream
 
 
-def meter_bucket_stream(readings: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Event-time 2-hour sums from a stream of raw readings.
+def meter_rows(readings: DataFrame) -> DataFrame:
+    """Parsed readings with the 2-hour bucket that they fall into."""
+    start = F.to_date("ts").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("ts") - F.hour("ts") % 2)
+    return (with_parsed(readings).where(F.col("ts").isNotNull())
+            .select("meter_id", start.alias("bucket"), "ts", *MEASURES))
 
-    Exact repeats are dropped with state bounded by the watermark; buckets older than the
-    watermark are closed and their state removed. Readings later than ``delay`` behind the
-    newest reading seen in an earlier batch are dropped as late.
-    """
-    p = with_parsed(readings).where(F.col("ts").isNotNull()).select(
-        "meter_id", event_time("ts").alias("ev"), *MEASURES)
-    p = p.withWatermark("ev", delay).dropDuplicates(["meter_id", "ev", *MEASURES])
-    return p.groupBy("meter_id", F.window("ev", "2 hours").alias("w")).agg(
-        F.coalesce(F.sum("global_active_power"), F.lit(0.0)).alias("active"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("global_active_power").isNull(), 1)).alias("n_missing"),
-    ).select("meter_id", wall_time(F.col("w.start")).alias("bucket"), "active", "n_rows", "n_missing")
+
+def bucket_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("meter_id", "bucket").agg(
+        F.coalesce(F.sum("global_active_power"), F.lit(0.0)).alias("active"), F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("global_active_power").isNull(), 1)).alias("n_missing"))
 
 
 def start_meter_bucket_sums(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                            max_files: int | None = None, available_now: bool = True, delay: str = "6 hours"):
-    s = meter_bucket_stream(table_stream(spark, source, RAW_SCHEMA, max_files), delay)
-    w = s.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_sink(sink))
+                            max_files: int | None = None, available_now: bool = True):
+    """Sum readings per meter and 2 hours as they arrive; late readings correct their bucket."""
+    write = correcting_sink(f"{sink}-rows", sink, meter_rows, ["meter_id", "bucket"], F.to_date("bucket"), bucket_sums)
+    w = (table_stream(spark, source, RAW_SCHEMA, max_files).writeStream
+         .option("checkpointLocation", checkpoint).foreachBatch(write))
     return w.trigger(availableNow=True).start() if available_now else w.start()
 
 
@@ -47,27 +45,24 @@ def meter_stream_bucket_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return meter_bucket_sums_table(spark, f"{base}/sink")
 
 
-def trade_minute_stream(bins: DataFrame, delay: str = "3 hours") -> DataFrame:
-    """Per venue and minute: volume, trades and distinct valid bins from a stream of lines.
+def valid_bins(lines: DataFrame) -> DataFrame:
+    """Valid trade bins, with the columns that tell two of them apart."""
+    return lines.where(reject_reason(lines).isNull()).select(
+        "venue", F.trim(F.col("mnemonic")).alias("mnemonic"), minute_ts(F.col("date"), F.col("time")).alias("ts"),
+        *PRICES, "traded_volume", "number_of_trades").where(F.col("ts").isNotNull())
+
 
-    Rows delivered in a later hour's file are within the watermark delay and still count.
-    """
-    ok = bins.where(reject_reason(bins).isNull()).select(
-        "venue", F.trim(F.col("mnemonic")).alias("mnemonic"),
-        event_time(minute_ts(F.col("date"), F.col("time"))).alias("ev"), *PRICES, "traded_volume",
-        "number_of_trades").where(F.col("ev").isNotNull())
-    ident = [c if c != "ts" else "ev" for c in BIN_IDENTITY]
-    ok = ok.withWatermark("ev", delay).dropDuplicates(ident)
-    return ok.groupBy("venue", "ev").agg(
-        F.sum("traded_volume").alias("volume"), F.sum("number_of_trades").alias("trades"),
-        F.count(F.lit(1)).alias("bins")).select("venue", wall_time(F.col("ev")).alias("ts"), "volume", "trades", "bins")
+def minute_volumes(bins: DataFrame) -> DataFrame:
+    return bins.groupBy("venue", "ts").agg(
+        F.sum("traded_volume").alias("volume"), F.sum("number_of_trades").alias("trades"), F.count(F.lit(1)).alias("bins"))
 
 
 def start_trade_minute_volume(spark: SparkSession, source: str, sink: str, checkpoint: str, schema,
-                              max_files: int | None = None, delay: str = "3 hours"):
-    s = trade_minute_stream(table_stream(spark, source, schema, max_files), delay)
-    return (s.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_sink(sink)).trigger(availableNow=True).start())
+                              max_files: int | None = None):
+    """Sum valid bins per venue and minute as files arrive; late bins correct their minute."""
+    write = correcting_sink(f"{sink}-rows", sink, valid_bins, ["venue", "ts"], F.to_date("ts"), minute_volumes)
+    return (table_stream(spark, source, schema, max_files).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
 
 
 def trade_minute_volume_table(spark: SparkSession, sink: str) -> DataFrame:

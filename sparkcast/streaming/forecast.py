@@ -20,6 +20,7 @@ from sparkcast.sources.meter import RAW_SCHEMA, with_parsed
 from sparkcast.streaming import event_time, run_to_end, table_stream, wall_time
 
 BUCKET_MS = 2 * 3600 * 1000
+DAY_MS = 24 * 3600 * 1000
 STATE = "open string, last_bucket long, last_value double, last_diff double, slope double, intercept double"
 
 
@@ -27,17 +28,17 @@ def output_schema(key_type: str) -> str:
     return f"key {key_type}, bucket_ms long, value double, forecast double"
 
 
-def advance_fn(bucket_ms: int, max_gap: int | None = None):
+def advance_fn(bucket_ms: int, by_day: bool = False):
     """State function over rows (key, ms, x, slope, intercept): sums x per bucket and, for
     each bucket the watermark has passed (and every empty bucket before it), emits the
-    bucket's value and the forecast for the next bucket. A silence longer than ``max_gap``
-    buckets (a market closed overnight) starts a new segment instead of being zero-filled."""
+    bucket's value and the forecast for the next bucket. With ``by_day`` each date is a series
+    of its own (a market closes overnight), and the time between is not filled."""
     def run(key, batches, state):
-        yield from _advance(key, batches, state, bucket_ms, max_gap)
+        yield from _advance(key, batches, state, bucket_ms, by_day)
     return run
 
 
-def _advance(key, batches, state, bucket_ms, max_gap=None):
+def _advance(key, batches, state, bucket_ms, by_day=False):
     BUCKET_MS = bucket_ms
     meter_id = key[0]
     if state.exists:
@@ -59,7 +60,7 @@ def _advance(key, batches, state, bucket_ms, max_gap=None):
     out = []
     closable = sorted(b for b in buckets if b + BUCKET_MS <= wm)
     for b in closable:
-        if last_bucket is not None and max_gap is not None and b - last_bucket > max_gap * BUCKET_MS:
+        if last_bucket is not None and by_day and b // DAY_MS != last_bucket // DAY_MS:
             last_bucket, last_value, last_diff = None, None, None
         start = b if last_bucket is None else last_bucket + BUCKET_MS
         for gap_b in range(start, b + 1, BUCKET_MS):
@@ -117,7 +118,7 @@ def venue_forecast_stream(bins: DataFrame, params: DataFrame, delay: str = "3 ho
     ok = ok.select(F.col("venue").alias("key"), "ev", F.unix_millis("ev").alias("ms"),
                    F.col("traded_volume").cast("double").alias("x"), "slope", "intercept")
     return ok.groupBy("key").applyInPandasWithState(
-        advance_fn(60 * 1000, max_gap=8 * 60), output_schema("string"), STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        advance_fn(60 * 1000, by_day=True), output_schema("string"), STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def trade_stream_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,3 +95,31 @@ def test_point_errors(spark):
     assert r["median_abs_error"] == 2.0
     assert round(r["nrmse"], 4) == 6.8718
     assert round(r["nmad"], 4) == 6.6667
+
+
+def test_steps_and_durations_ignore_the_session_time_zone(spark):
+    from sparkcast.functions.times import wall_seconds
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # clocks there skip an hour on 8 March 2026
+        r = spark.sql("SELECT TIMESTAMP_NTZ'2026-03-08 01:59:59.5' a, TIMESTAMP_NTZ'2026-03-08 04:00:00' b")
+        assert r.select(wall_seconds(F.col("b")) - wall_seconds(F.col("a"))).first()[0] == 7200.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_steps_with_only_null_samples_keep_their_row(spark):
+    from sparkcast.functions.probabilistic import prediction_interval, sample_quantiles
+    paths = spark.createDataFrame([(1, 0, None), (1, 0, None), (1, 1, 2.0), (1, 1, None)], "call int, step int, value double")
+    rows = {(r["step"], r["quantile"]): r["value"] for r in sample_quantiles(paths, ["call", "step"]).collect()}
+    assert rows == {(s, q): (2.0 if s else None) for s in (0, 1) for q in (0.1, 0.5, 0.9)}
+    got = {r["step"]: (r["lower"], r["median"], r["upper"]) for r in prediction_interval(paths, ["call", "step"]).collect()}
+    assert got == {0: (None, None, None), 1: (2.0, 2.0, 2.0)}
+
+
+def test_leaf_budget_must_be_written_as_a_number(spark):
+    from sparkcast.plans.runs import tree_settings
+    values = {1: '{"max_leaf_nodes": "5d"}', 2: '{"max_leaf_nodes": " 5.0 "}', 3: '{"max_leaf_nodes": "2f"}', 4: "{}", 5: '{"max_leaf_nodes": 7}'}
+    runs = spark.createDataFrame([(i, "decision_tree", v) for i, v in values.items()], "run_id long, algorithm string, hyperparameters string")
+    got = {r["run_id"]: (r["max_leaf_nodes"], r["valid"]) for r in tree_settings(runs).collect()}
+    assert got == {1: (None, False), 2: (5, True), 3: (None, False), 4: (None, True), 5: (7, True)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from sparkcast.plans import trades
@@ -30,21 +31,24 @@ def deliver(slices, folder, start=0):
         os.utime(os.path.join(folder, f"d{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
 
 
-def test_meter_stream_equals_batch_across_restart(spark, data_root):
-    tables = f"{data_root}/sf0.01"
-    raw = spark.read.parquet(f"{tables}/meter_readings.parquet")
+def newest_first(raw):
     order = F.concat(F.substring_index("date", "/", -1), F.lpad(F.split("date", "/")[1], 2, "0"),
                      F.lpad(F.split("date", "/")[0], 2, "0"), "time")
-    slices = split_by_time(raw.withColumn("_o", order), "_o", 4)
+    return split_by_time(raw.withColumn("_o", order), "_o", 4)[::-1]
+
+
+@pytest.mark.parametrize("deliveries", [newest_first, lambda raw: split_by_time(raw, "meter_id", 4)])
+def test_meter_stream_equals_batch_across_restart(spark, data_root, deliveries):
+    tables = f"{data_root}/sf0.01"
+    raw = spark.read.parquet(f"{tables}/meter_readings.parquet")
+    slices = deliveries(raw)
     src = tempfile.mkdtemp(prefix="meter-src-")
     base = tempfile.mkdtemp(prefix="meter-stream-")
     deliver(slices[:2], src)
-    buckets.run_to_end(buckets.start_meter_bucket_sums(spark, src, f"{base}/sink", f"{base}/ckpt", max_files=1,
-                                                       delay="400 days"))
+    buckets.run_to_end(buckets.start_meter_bucket_sums(spark, src, f"{base}/sink", f"{base}/ckpt", max_files=1))
     # the query stopped; two more deliveries arrive, and it restarts from its checkpoint
     deliver(slices[2:], src, start=2)
-    buckets.run_to_end(buckets.start_meter_bucket_sums(spark, src, f"{base}/sink", f"{base}/ckpt", max_files=1,
-                                                       delay="400 days"))
+    buckets.run_to_end(buckets.start_meter_bucket_sums(spark, src, f"{base}/sink", f"{base}/ckpt", max_files=1))
     got = buckets.meter_bucket_sums_table(spark, f"{base}/sink")
     typed = parse_meter_readings(raw)
     exp = typed.groupBy("meter_id", F.window("ts", "2 hours").start.alias("bucket")).agg(
@@ -57,10 +61,10 @@ def test_trade_stream_equals_batch(spark, data_root):
     tables = f"{data_root}/sf0.01"
     raw = spark.read.parquet(f"{tables}/trade_bins.parquet")
     src = tempfile.mkdtemp(prefix="trade-src-")
-    deliver(split_by_time(raw, "source_file", 3), src)
+    deliver(split_by_time(raw, "venue", 3)[::-1], src)
     base = tempfile.mkdtemp(prefix="trade-stream-")
     buckets.run_to_end(buckets.start_trade_minute_volume(spark, src, f"{base}/sink", f"{base}/ckpt", raw.schema,
-                                                        max_files=1, delay="400 days"))
+                                                        max_files=1))
     got = buckets.trade_minute_volume_table(spark, f"{base}/sink")
     v = trades.trades_ingest(spark, tables)
     exp = v.groupBy("venue", "ts").agg(F.sum("traded_volume").alias("volume"),
