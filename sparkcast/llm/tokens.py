@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +35,15 @@ from sparkcast.session import new_subdir, settle, ship_package
 MAGIC = b"PLANES01"
 #: Stands for a missing document id; it sorts first, as null does.
 NO_ID = -(1 << 63)
+MARKS = string.punctuation.encode()
 
 
 @dataclass(frozen=True)
 class TokenSettings:
     """``end_id`` follows each document. ``block_ids``: numbers in a block. ``level``: of zstandard.
-    ``words_apart``: the tokenizer drops white space and never joins words, so each distinct
-    word is encoded once and remembered, ``most_words`` of them at a time."""
+    ``words_apart``: the tokenizer ignores case, drops white space, and parts words only between
+    letters and other characters, so each distinct word is encoded once and remembered,
+    ``most_words`` of them at a time."""
 
     end_id: int = 1
     block_ids: int = 1 << 16
@@ -103,6 +107,7 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer, self.st, self.known = Tokenizer.from_str(tokenizer_json), st, {}
+        self.model = self.tokenizer.model
 
     def encode(self, text: bytes) -> bytes:
         if not self.st.words_apart:
@@ -118,23 +123,33 @@ class Encoder:
         return b"".join(found)
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode words; letters before full stops or commas are looked up by themselves."""
-        parts = {}
+        """Encode words. Marks that end a word are looked up by themselves, and plain letters need
+        only the tokenizer's model, since its earlier steps leave them whole."""
+        known, parts, rest = self.known, {}, set()
         for w in words:
-            stem = w.rstrip(b".,")
-            parts[w] = (stem.lower(), w[len(stem):]) if stem.isalpha() else (w, b"")
-        new = list({p for pair in parts.values() for p in pair if p and p not in self.known})
-        if new:
+            stem = w.rstrip(MARKS)
+            if stem.isalpha():
+                tail, stem = w[len(stem):], stem.lower()
+                parts[w] = stem, tail
+                if stem not in known:
+                    ids = [token.id for token in self.model.tokenize(stem.decode())]
+                    known[stem] = pack(f"<{len(ids)}I", *ids)
+                if tail and tail not in known:
+                    rest.add(tail)
+            else:
+                rest.add(w)
+        if rest:
+            new = list(rest)
             texts = [w.decode("utf-8", "replace") for w in new]
             got = self.tokenizer.encode_batch([texts], is_pretokenized=True, add_special_tokens=False)[0]
-            ids = np.array(got.ids, "<u4")
-            ends = np.searchsorted(np.array(got.word_ids, np.int64), np.arange(len(new)), side="right")
+            ids = np.array(got.ids, "<u4").tobytes()
+            ends = 4 * np.searchsorted(np.array(got.word_ids, np.int64), np.arange(len(new)), side="right")
             begin = 0
             for w, end in zip(new, ends.tolist()):
-                self.known[w] = ids[begin:end].tobytes()
+                known[w] = ids[begin:end]
                 begin = end
         for w, (stem, tail) in parts.items():
-            self.known[w] = self.known[stem] + (self.known[tail] if tail else b"")
+            known[w] = known[stem] + known[tail] if tail else known[stem]
 
 
 @lru_cache(maxsize=1)
