@@ -80,7 +80,8 @@ def test_token_files_round_trip(spark):
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
     file = os.path.join(folder, "word_bpe_49k.json")
-    texts = ["Hello, hello WORLD... don't!", None, "", "ΟΔΟΣ a\x1cb\xa0c 12,5 é é", "The end. " * 3000, "<|endoftext|> <|ENDOFTEXT|> x,."]
+    texts = ["Hello, hello WORLD... don't!", None, "", "ΟΔΟΣ a\x1cb\xa0c 12,5 é é", "The end. " * 3000, "<|endoftext|> <|ENDOFTEXT|> x,.",
+             "end.%%% END'. it's' 'tis x'll'll <|endoftext|>. a<|endoftext|> été. __ a_b_ Z\x00."]
     rows = [(7 * i - 5, t) for i, t in enumerate(texts)] + [(2, "again"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     encoder = Tokenizer.from_file(file)
