@@ -1,8 +1,8 @@
 """Stateful streaming forecasts: per meter, keep the open 2-hour buckets, the last closed
 level and the last difference, and forecast the next bucket each time one closes.
 
-The per-meter model is a one-lag autoregression on differences fitted in batch on the
-history; the stream joins it as a static table. ``applyInPandasWithState`` holds the state
+The per-meter model is a one-lag autoregression on differences fitted in batch on what came
+before the streamed rows; the stream joins it as a static table. ``applyInPandasWithState`` holds the state
 between micro-batches and an event-time timeout closes buckets once the watermark passes
 their end, filling buckets without readings with 0 as the batch grid does.
 """
@@ -91,11 +91,13 @@ def meter_forecast_stream(readings: DataFrame, params: DataFrame, delay: str = "
 
 
 def meter_stream_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-bucket forecasts emitted as each meter's buckets close; the model is fitted on
-    the readings table in batch, the readings are then replayed as a stream."""
-    from sparkcast.plans.meter import active_power, ar1_fit_full
+    """Next-bucket forecasts emitted as each meter's buckets close. The model is fitted on the
+    archived sums from before a meter's readings, so it has seen none of what it forecasts; a
+    meter without an archive is forecast to stay at its last sum."""
+    from sparkcast.plans.meter import ar1_fit_full
+    from sparkcast.sources import read_table
     ship_package(spark)
-    params = ar1_fit_full(active_power(spark, tables_dir), ["meter_id"], "bucket", "value")
+    params = ar1_fit_full(read_table(spark, tables_dir, "meter_archive"), ["meter_id"], "bucket", "active")
     base = new_subdir(spark, "meter-forecast-stream")
     s = meter_forecast_stream(table_stream(spark, f"{tables_dir}/meter_readings.parquet", RAW_SCHEMA, None), params)
     q = (s.writeStream.outputMode("append").format("parquet").option("path", f"{base}/sink")
@@ -122,16 +124,20 @@ def venue_forecast_stream(bins: DataFrame, params: DataFrame, delay: str = "3 ho
 
 
 def trade_stream_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-minute volume forecasts per venue as bins stream in; the venue's one-lag
-    autoregression on differences is fitted in batch on its minute volume history."""
+    """Next-minute volume forecasts per venue for the later half of the days, as bins stream
+    in; the venue's one-lag autoregression on differences is fitted on the earlier half. A venue
+    without earlier days is forecast to stay at its last volume."""
     from sparkcast.plans.meter import ar1_fit_full
     from sparkcast.plans.trades import venue_minute_volume
     ship_package(spark)
     hist = venue_minute_volume(spark, tables_dir)
-    params = ar1_fit_full(hist, ["venue"], "ts", "volume")
+    first, last = hist.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
+    cut = first + (last - first) / 2 if first else None
+    params = ar1_fit_full(hist.where(F.to_date("ts") < F.lit(cut)), ["venue"], "ts", "volume")
     src = f"{tables_dir}/trade_bins.parquet"
     base = new_subdir(spark, "venue-forecast-stream")
-    s = venue_forecast_stream(table_stream(spark, src, spark.read.parquet(src).schema, None), params)
+    bins = table_stream(spark, src, spark.read.parquet(src).schema, None)
+    s = venue_forecast_stream(bins.where(F.try_to_date("date") >= F.lit(cut)), params)
     q = (s.writeStream.outputMode("append").format("parquet").option("path", f"{base}/sink")
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)

@@ -90,3 +90,13 @@ def test_stream_forecast_values_match_the_batch_grid(spark, data_root):
     j = got.join(grid.withColumnRenamed("value", "batch"), ["meter_id", "bucket"], "left")
     assert j.count() > 0
     assert j.where("batch IS NULL OR abs(value - batch) > 1e-9").count() == 0
+
+
+def test_stream_volume_forecasts_cover_later_days_only(spark, data_root):
+    from sparkcast.plans.trades import venue_minute_volume
+    from sparkcast.streaming.forecast import trade_stream_volume_forecast
+    tables = f"{data_root}/sf0.001"
+    days = [r[0] for r in venue_minute_volume(spark, tables).select(F.to_date("ts")).distinct().collect()]
+    cut = min(days) + (max(days) - min(days)) / 2
+    got = {r[0] for r in trade_stream_volume_forecast(spark, tables).select(F.to_date("ts")).distinct().collect()}
+    assert got and min(got) >= cut
