@@ -45,3 +45,30 @@ def gaussian_nll(y: Column, mu: Column, sigma: Column) -> Column:
     """Negative log-likelihood of ``y`` under N(mu, sigma²); NULL for sigma <= 0."""
     z = (y - mu) / sigma
     return F.when(sigma > 0, 0.5 * z * z + F.log(sigma) + 0.5 * math.log(2 * math.pi))
+
+
+def log_gamma(x: Column) -> Column:
+    """Logarithm of the gamma function for x > 0, by Stirling's series at x + 8."""
+    z = x + 8
+    series = (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
+    for k in range(8):
+        series = series - F.log(x + k)
+    return series
+
+
+def volume_losses(y: Column, mean: Column, variance: Column, median: Column) -> dict[str, Column]:
+    """Negative log-likelihood of a count under three densities with the given mean and variance,
+    and its distance from the median. A density that the variance doesn't allow gives NULL."""
+    spread = F.when(variance > 0, variance)
+    square = (y - mean) * (y - mean) / spread
+    wide = F.when(variance > mean, variance)
+    share = mean / wide
+    size = mean * share / (1 - share)
+    binomial = log_gamma(size) + log_gamma(y + 1) - log_gamma(y + size) - size * F.log(share)
+    return {
+        "gaussian": (F.log(2 * math.pi * spread) + square) / 2,
+        # three degrees of freedom: the scale is a third of the variance
+        "student-T": F.log(math.pi * spread) / 2 + math.log(math.sqrt(math.pi) / 2) + 2 * F.log(1 + square),
+        "negative-binomial": binomial - y * F.log(1 - share),
+        "deterministic-L1": F.abs(y - median),
+    }

@@ -9,7 +9,7 @@ every lead up to ``after`` for the rows the block owns (``_own``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 
 def with_block_halo(df: DataFrame, step: str, block_size: int, before: int, after: int) -> DataFrame:
@@ -30,5 +30,12 @@ def owned(df: DataFrame) -> DataFrame:
     return df.where(F.col("_own")).drop("_own", "_block")
 
 
-def block_col() -> Column:
-    return F.col("_block")
+def join_by_block(rows: DataFrame, small: DataFrame, keys: list[str], order: str, size: int = 4096) -> DataFrame:
+    """Join ``small``, which has one row per ``keys``, to the rows of long series.
+
+    Both sides are dealt by keys and block, the small side once per block, so one series that
+    holds most of the rows still spreads over many tasks without being broadcast.
+    """
+    rows = rows.withColumn("_at", F.coalesce(F.floor(F.col(order) / size), F.lit(0)))
+    blocks = rows.select(*keys, "_at").distinct().join(small, keys)
+    return rows.join(blocks, [*keys, "_at"]).drop("_at")

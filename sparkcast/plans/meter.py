@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sparkcast.functions.times import wall_seconds
 from sparkcast.models.autoregression import ar1_on_differences
+from sparkcast.models.seasonal import seasonal_backtest
 from sparkcast.operators.features import difference, future_index, lag_matrix, seasonal_lags
-from sparkcast.operators.resample import resample_sum
+from sparkcast.operators.resample import fill_grid_gaps, resample_sum
 from sparkcast.operators.scaling import minmax_expr
 from sparkcast.operators.splits import fraction_cut, label_fraction_split, position_and_count
 from sparkcast.sources import read_table
@@ -270,3 +271,17 @@ def meter_sample_paths(spark: SparkSession, tables_dir: str, num_samples: int =
     fit = ar1_fit_full(active_power(spark, tables_dir), ["meter_id"], "bucket", "value")
     fit = fit.withColumn("freq_hours", F.lit(FREQ_HOURS))
     return ar1_sample_paths(fit, ["meter_id"], HORIZON, num_samples, seed)
+
+
+def weekly_backtest(raw: DataFrame, archive: DataFrame) -> DataFrame:
+    """Forecasts of every meter from six past weekly origins, beside what was then consumed.
+
+    ``raw`` has readings as exported, ``archive`` older 2-hour sums (``meter_id, bucket, active``).
+    Where both have a bucket the readings count; a bucket that neither has is 0.
+    """
+    read = parse_meter_readings(raw).groupBy("meter_id", F.window("ts", FREQ).start.alias("bucket")).agg(
+        F.coalesce(F.sum("global_active_power"), F.lit(0.0)).alias("read"))
+    old = archive.groupBy("meter_id", "bucket").agg(F.max("active").alias("archived"))
+    both = read.join(old, ["meter_id", "bucket"], "full").select(
+        "meter_id", "bucket", F.coalesce("read", "archived", F.lit(0.0)).alias("value"))
+    return seasonal_backtest(fill_grid_gaps(both, ["meter_id"], "bucket", FREQ, {"value": F.lit(0.0)}))

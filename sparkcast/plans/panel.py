@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sparkcast.models.autoregression import gram_aggs, solve_gram
-from sparkcast.operators.blocks import owned, with_block_halo
+from sparkcast.operators.blocks import join_by_block, owned, with_block_halo
 from sparkcast.operators.scaling import max_normalize_expr
 from sparkcast.operators.splits import contiguous_shard, fraction_cut
+from sparkcast.session import settle
 from sparkcast.sources import read_table
-from sparkcast.sources.panel import long_values, malformed, well_formed, wide_lines
+from sparkcast.sources.panel import fields, long_values, malformed, well_formed, wide_lines, with_usual_fields
 
 WINDOW = 168
 HORIZON = 24
@@ -38,35 +39,34 @@ def load_panel_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_lines(raw_panel(spark, tables_dir))
 
 
-def series_max(long: DataFrame) -> DataFrame:
-    return long.groupBy("file_id", "series").agg(F.max("value").alias("_max"))
+def with_statistics(wide: DataFrame) -> DataFrame:
+    """Add ``steps``, the number of lines of each row's file, and ``tops``, the maximum of each of its series."""
+    tops = long_values(wide).groupBy("file_id", "series").agg(F.max("value").alias("top"))
+    tops = tops.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("series", "top"))).alias("tops"))
+    steps = wide.groupBy("file_id").agg(F.count(F.lit(1)).alias("steps"))
+    files = steps.join(tops, "file_id", "left").withColumn("tops", F.transform("tops", lambda t: t["top"]))
+    return join_by_block(wide, files, ["file_id"], "step", BLOCK)
 
 
-def normalized_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each value divided by its file and series maximum (NULL for a 0 or NULL maximum)."""
-    long = long_values(wide_lines(raw_panel(spark, tables_dir)))
-    return long.join(series_max(long), ["file_id", "series"]).select(
-        "file_id", "series", "step", max_normalize_expr(F.col("value"), F.col("_max")).alias("value"))
+def normalized_wide(wide: DataFrame) -> DataFrame:
+    """``values`` divided by their series' maximum (NULL for a 0 or NULL maximum)."""
+    return with_statistics(wide).withColumn(
+        "values", F.transform("values", lambda v, i: max_normalize_expr(v, F.get("tops", i))))
 
 
 def load_max_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalized_long(spark, tables_dir)
-
-
-def file_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of steps per file (one row per file)."""
-    return raw_panel(spark, tables_dir).groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
+    return long_values(normalized_wide(wide_lines(raw_panel(spark, tables_dir))))
 
 
 def load_panel_shards(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataFrame:
     """80/20 chronological split per file; the training steps cut into contiguous shards."""
-    n = file_steps(spark, tables_dir)
-    s = normalized_long(spark, tables_dir).join(n, "file_id")
-    m = fraction_cut(F.col("_n"), 4, 5)
+    s = normalized_wide(wide_lines(raw_panel(spark, tables_dir)))
+    m = fraction_cut(F.col("steps"), 4, 5)
     train = F.col("step") < m
-    return s.select("file_id", "series", "step", "value",
-                    F.when(train, "train").otherwise("test").alias("split"),
-                    F.when(train, contiguous_shard(F.col("step"), m, shards)).alias("shard"))
+    s = s.select("file_id", "step", F.when(train, "train").otherwise("test").alias("split"),
+                 F.when(train, contiguous_shard(F.col("step"), m, shards)).alias("shard"),
+                 F.posexplode("values").alias("series", "value"))
+    return s.select("file_id", F.col("series").cast("int").alias("series"), "step", "value", "split", "shard")
 
 
 def write_panel_shards(shards_df: DataFrame, out_dir: str) -> None:
@@ -86,24 +86,13 @@ def write_panel_shards(shards_df: DataFrame, out_dir: str) -> None:
             out.select("line").write.mode("overwrite").text(f"{out_dir}/test")
 
 
-def normalized_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """file_id, step, values (normalised, series order)."""
-    raw = raw_panel(spark, tables_dir)
-    wide = wide_lines(raw)
-    mx = (series_max(long_values(wide)).groupBy("file_id")
-          .agg(F.array_sort(F.collect_list(F.struct("series", "_max"))).alias("_m")))
-    mx = mx.select("file_id", F.transform("_m", lambda e: e["_max"]).alias("_m"))
-    return wide.join(mx, "file_id").select(
-        "file_id", "step", F.zip_with("values", "_m", max_normalize_expr).alias("values"))
-
-
 def load_sliding_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """168-step windows of all series with the values 24 steps after the window's end.
 
     Windows run per file and time block (with a 167-step halo before and 24 after), so a
     file of any length is processed by many tasks.
     """
-    wide = with_block_halo(normalized_wide(spark, tables_dir), "step", BLOCK, WINDOW - 1, HORIZON)
+    wide = with_block_halo(normalized_wide(wide_lines(raw_panel(spark, tables_dir))), "step", BLOCK, WINDOW - 1, HORIZON)
     w = Window.partitionBy("file_id", "_block").orderBy("step")
     ex = wide.select("file_id", "step", "_own", "_block",
                      F.collect_list("values").over(w.rowsBetween(-(WINDOW - 1), 0)).alias("x"),
@@ -112,20 +101,23 @@ def load_sliding_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.select("file_id", F.col("step").alias("end_step"), "x", "y")
 
 
-def ar_rows(spark: SparkSession, tables_dir: str, lags: int = AR_LAGS) -> DataFrame:
-    """Training rows of the shared autoregression: value and its ``lags`` previous values,
-    all non-NULL, at training steps t >= lags."""
-    n = file_steps(spark, tables_dir)
-    s = with_block_halo(normalized_long(spark, tables_dir), "step", BLOCK, lags, 0)
+def lagged(wide: DataFrame, lags: int = AR_LAGS) -> DataFrame:
+    """One row per step and series: ``actual``, its series' maximum ``top``, the normalised
+    ``value`` and, as ``l1`` onward, the normalised values of the steps before.
+
+    ``train`` marks the rows that the shared autoregression is fitted on.
+    """
+    s = with_statistics(wide)
+    s = s.withColumn("values", F.transform("values", lambda v, i: F.struct(v.alias("actual"), F.get("tops", i).alias("top"))))
+    s = s.select(*[c for c in s.columns if c not in ("values", "tops")], F.posexplode("values").alias("series", "v"))
+    s = s.select("*", "v.*", max_normalize_expr(F.col("v.actual"), F.col("v.top")).alias("value")).drop("v")
+    s = with_block_halo(s, "step", BLOCK, lags, 0)
     w = Window.partitionBy("file_id", "series", "_block").orderBy("step")
-    s = s.select("file_id", "series", "step", "value", "_own", "_block",
-                 *[F.lag("value", k).over(w).alias(f"l{k}") for k in range(1, lags + 1)])
-    s = owned(s).join(n, "file_id")
-    cols = ["value"] + [f"l{k}" for k in range(1, lags + 1)]
-    ok = (F.col("step") < fraction_cut(F.col("_n"), 4, 5)) & (F.col("step") >= lags)
-    for c in cols:
+    s = owned(s.select("*", *[F.lag("value", k).over(w).alias(f"l{k}") for k in range(1, lags + 1)]))
+    ok = (F.col("step") < fraction_cut(F.col("steps"), 4, 5)) & (F.col("step") >= lags)
+    for c in ["value"] + [f"l{k}" for k in range(1, lags + 1)]:
         ok = ok & F.col(c).isNotNull()
-    return s.where(ok)
+    return s.withColumn("train", ok)
 
 
 def fit_shared_autoregression(rows: DataFrame, lags: int) -> list[float]:
@@ -136,10 +128,32 @@ def fit_shared_autoregression(rows: DataFrame, lags: int) -> list[float]:
 
 def load_panel_autoregression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared linear autoregression over the last 24 normalised values (lag 0 = intercept)."""
-    wts = fit_shared_autoregression(ar_rows(spark, tables_dir), AR_LAGS)
+    rows = lagged(wide_lines(raw_panel(spark, tables_dir))).where("train")
+    wts = fit_shared_autoregression(rows, AR_LAGS)
     return spark.createDataFrame([(k, w) for k, w in enumerate(wts)], "lag int, weight double")
 
 
+def forecast_panel(raw: DataFrame) -> DataFrame:
+    """One-step-ahead forecasts of the last fifth of each file, in the series' own unit.
+
+    ``raw`` has the lines of panel files (``file_id, line_no, line``). One autoregression is
+    fitted on all series. A line with a wrong number of fields keeps its step, counts as
+    missing in later forecasts and gets none itself. A forecast that lacks one of the values
+    before it is NULL.
+    """
+    lines = with_usual_fields(raw).withColumn("whole", F.col("n_fields") == F.col("usual_fields"))
+    line = F.when(F.col("whole"), F.col("line")).otherwise(F.repeat(F.lit(","), F.col("usual_fields") - 1))
+    wide = lines.select("file_id", (F.col("line_no") - 1).alias("step"), fields(line).alias("values"), "whole")
+    rows = settle(lagged(wide), "panel-lags")
+    intercept, *weights = fit_shared_autoregression(rows.where("train"), AR_LAGS)
+    forecast = F.lit(intercept)
+    for k, weight in enumerate(weights, 1):
+        forecast = forecast + weight * F.col(f"l{k}")
+    test = F.col("step") >= fraction_cut(F.col("steps"), 4, 5)
+    return rows.where(test & F.col("whole")).select(
+        "file_id", F.col("series").cast("int").alias("series"), "step", "actual", (forecast * F.col("top")).alias("forecast"))
+
+
 def load_series_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = long_values(wide_lines(raw_panel(spark, tables_dir)))
     return long.groupBy("file_id", "series").agg(

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from sparkcast.models.tree import depth_for_leaves, fit_tree, load, save, score
+from sparkcast.operators.blocks import join_by_block
+from sparkcast.session import new_subdir, settle
 from sparkcast.sources import read_table
+from sparkcast.sources.text import numbered_lines
 
 FEATURES = ["f1", "f2", "f3", "f4"]
 
@@ -72,7 +76,6 @@ def tree_budget(spark: SparkSession, tables_dir: str) -> tuple[int | None, int |
 
 
 def fit_tree_job(spark: SparkSession, tables_dir: str):
-    from sparkcast.models.tree import fit_tree
     run_id, leaves = tree_budget(spark, tables_dir)
     train = training_rows(spark, tables_dir).where(complete())
     return run_id, leaves, fit_tree(train, "label", FEATURES, leaves), train
@@ -80,8 +83,6 @@ def fit_tree_job(spark: SparkSession, tables_dir: str):
 
 def tabular_tree_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a tree with the latest valid run's leaf budget, save it, and report it."""
-    from sparkcast.models.tree import depth_for_leaves, save, score
-    from sparkcast.session import new_subdir
     run_id, leaves, model, train = fit_tree_job(spark, tables_dir)
     path = new_subdir(spark, "tree-model")
     save(model, path)
@@ -98,8 +99,6 @@ def tabular_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     The loaded model's tree is broadcast with the task closure, so each executor holds one
     copy however many rows it scores.
     """
-    from sparkcast.models.tree import load, save, score
-    from sparkcast.session import new_subdir
     _run, _leaves, model, _train = fit_tree_job(spark, tables_dir)
     path = new_subdir(spark, "tree-model")
     save(model, path)
@@ -109,8 +108,6 @@ def tabular_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tree_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save a fitted tree, reload it and compare its predictions with the original's on
     every training and scoring row."""
-    from sparkcast.models.tree import load, save, score
-    from sparkcast.session import new_subdir
     _run, _leaves, model, _train = fit_tree_job(spark, tables_dir)
     path = new_subdir(spark, "tree-model")
     save(model, path)
@@ -122,3 +119,29 @@ def tree_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.agg(F.lit("decision_tree").alias("model"), F.count(F.lit(1)).alias("n_rows"),
                  F.count(F.when(same, 1)).alias("n_identical")).withColumn(
         "identical", F.col("n_rows") == F.col("n_identical"))
+
+
+def read_labelled_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line_no, label, f1 ... f4`` of headerless CSV files in folders ``file_name=<name>``."""
+    schema = ", ".join(["label string", *[f"{f} double" for f in FEATURES]])
+    lines = numbered_lines(spark, folder, "file_name")
+    return lines.select("file_name", "line_no", F.from_csv("line", schema).alias("r")).select("file_name", "line_no", "r.*")
+
+
+def tree_holdout(table: DataFrame, stride: int = 50, offset: int = 40) -> DataFrame:
+    """``file_name, line_no, label, prediction`` of complete rows that the tree has not seen.
+
+    Held out are the lines from position ``offset`` on of every ``stride`` lines, except the
+    last such line of a file. The tree is saved, and its reloaded copy predicts.
+    """
+    table = settle(table, "labelled-rows")
+    if table.isEmpty():
+        raise ValueError("the folder holds no rows")
+    drawn = F.pmod(F.col("line_no") - 1, F.lit(stride)) >= offset
+    last = table.groupBy("file_name").agg(F.max(F.when(drawn, F.col("line_no"))).alias("last"))
+    table = join_by_block(table, last, ["file_name"], "line_no")
+    held = drawn & (F.col("line_no") < F.col("last"))
+    path = new_subdir(table.sparkSession, "tree-model")
+    save(fit_tree(table.where(~held & complete()), "label", FEATURES), path)
+    return score(load(path), table.where(held & complete()), ["file_name", "line_no", "label"]) \
+        .withColumnRenamed("predicted_label", "prediction")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 # The seven measure columns of a meter export, in file order.
 MEASURES = [
@@ -61,3 +61,8 @@ def rejected_meter_readings(raw: DataFrame) -> DataFrame:
     p = with_parsed(raw).where(F.col("ts").isNull())
     return p.select("meter_id", "raw_date", "raw_time",
                     F.lit("unparsable date or time").alias("reason"))
+
+
+def read_meter_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings of ';'-separated text files with a header; '?' is missing."""
+    return spark.read.schema(RAW_SCHEMA).csv(folder, sep=";", header=True, nullValue="?")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from sparkcast.operators.blocks import join_by_block
+from sparkcast.sources.text import numbered_lines
 
 
 def fields(line) -> "F.Column":
@@ -21,20 +24,26 @@ def long_values(wide: DataFrame) -> DataFrame:
         "file_id", F.col("series").cast("int").alias("series"), "step", "value")
 
 
-def well_formed(raw: DataFrame) -> DataFrame:
-    """Lines whose field count equals the file's most common count (ties: the larger).
+def with_usual_fields(raw: DataFrame) -> DataFrame:
+    """Add ``n_fields`` of each line and ``usual_fields``, the most common count of its file (ties: the larger)."""
+    lines = raw.withColumn("n_fields", F.size(F.split(F.col("line"), ",", -1)))
+    counts = lines.groupBy("file_id", "n_fields").count()
+    usual = counts.groupBy("file_id").agg(F.max(F.struct("count", "n_fields"))["n_fields"].alias("usual_fields"))
+    return join_by_block(lines, usual, ["file_id"], "line_no")
+
 
-    The mode is a tiny aggregate (files × distinct counts); joining it back is a broadcast
-    when adaptive execution measures it small.
-    """
-    nf = F.size(F.split(F.col("line"), ",", -1))
-    counts = raw.groupBy("file_id", nf.alias("nf")).count()
-    w = Window.partitionBy("file_id").orderBy(F.col("count").desc(), F.col("nf").desc())
-    mode = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("file_id", F.col("nf").alias("_mode"))
-    return raw.join(mode, "file_id").where(nf == F.col("_mode")).drop("_mode")
+def well_formed(raw: DataFrame) -> DataFrame:
+    """Lines with their file's usual number of fields."""
+    return with_usual_fields(raw).where("n_fields = usual_fields").select(*raw.columns)
 
 
 def malformed(raw: DataFrame) -> DataFrame:
     """Lines with a wrong field count, for quarantine."""
-    return raw.join(well_formed(raw).select("file_id", "line_no"), ["file_id", "line_no"], "left_anti") \
-        .withColumn("reason", F.lit("field count differs from the file's usual count"))
+    return with_usual_fields(raw).where("n_fields != usual_fields").select(
+        *raw.columns, F.lit("field count differs from the file's usual count").alias("reason"))
+
+
+def read_panel_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id, line_no, line`` of headerless text files that lie in folders ``file_id=<number>``."""
+    lines = numbered_lines(spark, folder, "file_id")
+    return lines.select(F.col("file_id").cast("long").alias("file_id"), "line_no", "line")
