@@ -14,12 +14,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from sparkcast.models.nn import flatten, unflatten
+from sparkcast.models.nn import flatten, softmax_xent, unflatten
 from sparkcast.session import ship_package
 
 CHUNK = 4096
+#: Rows that are evaluated at once.
+EVALUATED = 256
 _PART_SCHEMA = T.StructType([T.StructField("chunk", T.IntegerType()), T.StructField("w", T.ArrayType(T.DoubleType())),
                              T.StructField("n", T.LongType()), T.StructField("loss", T.DoubleType()),
                              T.StructField("correct", T.LongType())])
@@ -38,38 +42,32 @@ class TrainConfig:
     history: list = field(default_factory=list)
 
 
-def _rows(pdf_iter, features: str, label: str):
-    xs, ys = [], []
-    for pdf in pdf_iter:
-        if len(pdf):
-            xs.append(np.stack(pdf[features].to_numpy()).astype(np.float64))
-            ys.append(pdf[label].to_numpy().astype(np.int64))
-    if not xs:
-        return None, None
-    return np.concatenate(xs), np.concatenate(ys)
+def _batches(frames, features: str, label: str, size: int, rng: np.random.Generator | None = None):
+    """Mini-batches ``x, y`` of a partition, read frame by frame; shuffled within a frame if ``rng`` is given."""
+    for pdf in frames:
+        order = np.arange(len(pdf)) if rng is None else rng.permutation(len(pdf))
+        for s in range(0, len(pdf), size):
+            b = pdf.iloc[order[s:s + size]]
+            yield np.stack(b[features].to_numpy()).astype(np.float64), b[label].to_numpy().astype(np.int64)
 
 
 def _local_round(net, template_shapes, cfg: TrainConfig, bc, epoch: int, features: str, label: str):
     def run(it):
         from pyspark import TaskContext
-        x, y = _rows(it, features, label)
-        if x is None:
-            return
         like = [np.zeros(s) for s in template_shapes]
         ps = unflatten(bc.value.copy(), like)
         part = TaskContext.get().partitionId() if TaskContext.get() else 0
         rng = np.random.default_rng([cfg.seed, epoch, part])
-        order = rng.permutation(len(y))
         m = [np.zeros_like(p) for p in ps]
         v = [np.zeros_like(p) for p in ps]
         t = 0
-        loss_sum, correct = 0.0, 0
-        for s in range(0, len(order), cfg.batch_size):
-            b = order[s:s + cfg.batch_size]
-            loss, corr, g = net.loss_grad(ps, x[b], y[b])
+        n, loss_sum, correct = 0, 0.0, 0
+        for x, y in _batches(it, features, label, cfg.batch_size, rng):
+            loss, corr, g = net.loss_grad(ps, x, y)
+            n += len(y)
             loss_sum += loss
             correct += corr
-            g = [gi / len(b) for gi in g]
+            g = [gi / len(y) for gi in g]
             if cfg.clip:
                 norm = np.sqrt(sum(float((gi * gi).sum()) for gi in g))
                 if norm > cfg.clip:
@@ -87,7 +85,8 @@ def _local_round(net, template_shapes, cfg: TrainConfig, bc, epoch: int, feature
                     ps[i] = ps[i] - cfg.lr * m[i]
                 else:
                     ps[i] = ps[i] - cfg.lr * g[i]
-        n = len(y)
+        if not n:
+            return
         w = flatten(ps) * n
         chunks = range(0, len(w), CHUNK)
         yield pd.DataFrame({"chunk": [i // CHUNK for i in chunks], "w": [w[i:i + CHUNK] for i in chunks],
@@ -97,10 +96,9 @@ def _local_round(net, template_shapes, cfg: TrainConfig, bc, epoch: int, feature
 
 
 def _sum_chunks(parts: DataFrame):
-    """Elementwise sum of the partitions' chunks, one task per chunk."""
+    """Elementwise sum of the partitions' chunks; a task never holds more than one sum per chunk."""
     summed = parts.groupBy("chunk").agg(
-        F.aggregate(F.collect_list("w"), F.lit(None).cast("array<double>"),
-                    lambda acc, x: F.when(acc.isNull(), x).otherwise(F.zip_with(acc, x, lambda a, b: a + b))).alias("w"),
+        vector_to_array(Summarizer.sum(array_to_vector("w"))).alias("w"),
         F.sum(F.when(F.col("chunk") == 0, F.col("n"))).alias("n"), F.sum("loss").alias("loss"),
         F.sum("correct").alias("correct"))
     rows = sorted(summed.collect(), key=lambda r: r["chunk"])
@@ -115,12 +113,10 @@ def evaluate(net, params, df: DataFrame, features: str = "features", label: str
     shapes = [p.shape for p in params]
 
     def run(it):
-        x, y = _rows(it, features, label)
-        if x is None:
-            return
         ps = unflatten(bc.value, [np.zeros(s) for s in shapes])
-        loss, corr, _ = net.loss_grad(ps, x, y)
-        yield pd.DataFrame({"n": [len(y)], "loss": [loss], "correct": [corr]})
+        for x, y in _batches(it, features, label, EVALUATED):
+            loss, corr, _ = softmax_xent(net.predict(ps, x), y)
+            yield pd.DataFrame({"n": [len(y)], "loss": [loss], "correct": [corr]})
     r = df.mapInPandas(run, "n long, loss double, correct long").agg(
         F.sum("n").alias("n"), F.sum("loss").alias("loss"), F.sum("correct").alias("correct")).collect()[0]
     bc.unpersist()
@@ -134,7 +130,9 @@ def fit_data_parallel(net, train: DataFrame, cfg: TrainConfig, val: DataFrame |
     """Train ``net`` and return (best params, history rows). ``params`` continues training."""
     spark = train.sparkSession
     ship_package(spark)
-    train = train.select(features, label).cache()
+    # Dealt and ordered by a hash once, so that every mini-batch is a mix of the whole table.
+    draw = F.xxhash64(F.lit(cfg.seed), features, label)
+    train = train.select(features, label).repartition(draw).sortWithinPartitions(draw).cache()
     if val is not None:
         val = val.select(features, label).cache()
     params = params if params is not None else net.init(cfg.seed)
