@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sparkcast.functions.times import wall_seconds
+from sparkcast.functions.wire import encode_request, series_json
 from sparkcast.models.autoregression import ar1_on_differences
 from sparkcast.models.seasonal import seasonal_backtest
 from sparkcast.operators.features import difference, future_index, lag_matrix, seasonal_lags
 from sparkcast.operators.resample import fill_grid_gaps, resample_sum
 from sparkcast.operators.scaling import minmax_expr
 from sparkcast.operators.splits import fraction_cut, label_fraction_split, position_and_count
+from sparkcast.session import new_subdir, settle
 from sparkcast.sources import read_table
-from sparkcast.sources.meter import MEASURES, parse_meter_readings
+from sparkcast.sources.meter import MEASURES, parse_meter_readings, rejected_meter_readings
 
 FREQ = "2 hours"
 FREQ_HOURS = 2
@@ -37,20 +39,18 @@ def active_power(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meter_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed minute table: meter_id, ts and the seven measures as doubles."""
-    return readings(spark, tables_dir)
+    """Typed minute table: meter_id, ts and the seven measures as doubles, written and read back."""
+    folder = new_subdir(spark, "meters")
+    write_meter_ingest(read_table(spark, tables_dir, "meter_readings"), folder)
+    return spark.read.parquet(f"{folder}/typed")
 
 
-def write_meter_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def write_meter_ingest(raw: DataFrame, folder: str) -> None:
     """Write the typed table (``typed/``), the rejected rows (``rejected/``) and the missing
-    share per measure (``missing/``); returns the missing report read back."""
-    from sparkcast.sources.meter import rejected_meter_readings
-    raw = read_table(spark, tables_dir, "meter_readings")
-    parse_meter_readings(raw).write.mode("overwrite").parquet(f"{out_dir}/typed")
-    rejected_meter_readings(raw).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    typed = spark.read.parquet(f"{out_dir}/typed")
-    missing_rate(typed).write.mode("overwrite").parquet(f"{out_dir}/missing")
-    return spark.read.parquet(f"{out_dir}/missing")
+    share per measure (``missing/``)."""
+    parse_meter_readings(raw).write.parquet(f"{folder}/typed")
+    rejected_meter_readings(raw).write.parquet(f"{folder}/rejected")
+    missing_rate(raw.sparkSession.read.parquet(f"{folder}/typed")).write.parquet(f"{folder}/missing")
 
 
 def missing_rate(typed: DataFrame) -> DataFrame:
@@ -180,7 +180,6 @@ def packed_series(series: DataFrame, keys: list[str], order: str, value: str) ->
 
 def meter_request_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast request body per meter for its last 84 buckets."""
-    from sparkcast.functions.wire import encode_request
     s = position_and_count(active_power(spark, tables_dir), ["meter_id"], "bucket")
     s = s.where(F.col("_pos") >= F.col("_n") - HORIZON)
     p = packed_series(s, ["meter_id"], "bucket", "value")
@@ -209,16 +208,18 @@ def training_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meter_training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training_channels(spark, tables_dir)
+    """The training channels, also written as JSON Lines."""
+    channels = settle(training_channels(spark, tables_dir), "training-channels")
+    write_training_channels(channels, new_subdir(spark, "training-files"))
+    return channels
 
 
-def write_training_channels(channels: DataFrame, out_dir: str) -> None:
+def write_training_channels(channels: DataFrame, folder: str) -> None:
     """Write ``train/`` and ``test/`` JSON Lines folders, one series per line, start as
     ``yyyy-MM-dd HH:mm:ss`` and non-finite values as the string "NaN"."""
-    from sparkcast.functions.wire import series_json
-    lines = channels.select("channel", series_json(
-        F.date_format("start", "yyyy-MM-dd HH:mm:ss"), F.col("target"), None).alias("value"))
-    lines.write.mode("overwrite").partitionBy("channel").text(out_dir)
+    line = series_json(F.date_format("start", "yyyy-MM-dd HH:mm:ss"), F.col("target"), None)
+    for name in ("train", "test"):
+        channels.where(F.col("channel") == name).select(line.alias("value")).write.text(f"{folder}/{name}")
 
 
 def meter_ar_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,12 +236,7 @@ def meter_group_mean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = position_and_count(active_power(spark, tables_dir), ["meter_id"], "bucket")
     s = s.select("meter_id", "value", (F.col("_pos") < fraction_cut(F.col("_n"), 7, 10)).alias("is_train"))
     m = fit_per_group(s, ["meter_id"], training_mean, MEAN_MODEL)
-    return m.select("meter_id", "n_train", "mean", "error")
-
-
-def write_models(models: DataFrame, path: str) -> None:
-    """Save model rows for later scoring."""
-    models.write.mode("overwrite").parquet(path)
+    return settle(m.select("meter_id", "n_train", "mean", "error"), "group-means")
 
 
 def ar1_fit_full(series: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:

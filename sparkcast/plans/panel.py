@@ -9,7 +9,7 @@ from sparkcast.models.autoregression import gram_aggs, solve_gram
 from sparkcast.operators.blocks import join_by_block, owned, with_block_halo
 from sparkcast.operators.scaling import max_normalize_expr
 from sparkcast.operators.splits import contiguous_shard, fraction_cut
-from sparkcast.session import settle
+from sparkcast.session import new_subdir, settle
 from sparkcast.sources import read_table
 from sparkcast.sources.panel import fields, long_values, malformed, well_formed, wide_lines, with_usual_fields
 
@@ -24,14 +24,16 @@ def raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_panel_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return long_values(wide_lines(well_formed(raw_panel(spark, tables_dir))))
+    """The long table of well-formed lines, written with the malformed ones and read back."""
+    folder = new_subdir(spark, "panel")
+    write_panel_long(raw_panel(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/long")
 
 
-def write_panel_long(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def write_panel_long(raw: DataFrame, folder: str) -> None:
     """Write the long table (``long/``) and the quarantined lines (``rejected/``)."""
-    raw = raw_panel(spark, tables_dir)
-    long_values(wide_lines(well_formed(raw))).write.mode("overwrite").parquet(f"{out_dir}/long")
-    malformed(raw).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    long_values(wide_lines(well_formed(raw))).write.parquet(f"{folder}/long")
+    malformed(raw).write.parquet(f"{folder}/rejected")
 
 
 def load_panel_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +60,14 @@ def load_max_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_values(normalized_wide(wide_lines(raw_panel(spark, tables_dir))))
 
 
-def load_panel_shards(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataFrame:
+def load_panel_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split and sharded panel, also written as CSV."""
+    shards = settle(panel_shards(spark, tables_dir), "panel-shards")
+    write_panel_shards(shards, new_subdir(spark, "panel-files"))
+    return shards
+
+
+def panel_shards(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataFrame:
     """80/20 chronological split per file; the training steps cut into contiguous shards."""
     s = normalized_wide(wide_lines(raw_panel(spark, tables_dir)))
     m = fraction_cut(F.col("steps"), 4, 5)
@@ -79,11 +88,11 @@ def write_panel_shards(shards_df: DataFrame, out_dir: str) -> None:
     wide = wide.select("file_id", "split", "shard", "step", line.alias("line"))
     for split in ("train", "test"):
         part = wide.where(F.col("split") == split)
-        out = part.repartitionByRange("file_id", "shard", "step").sortWithinPartitions("file_id", "shard", "step")
+        out = part.repartitionByRange("shard", "file_id", "step").sortWithinPartitions("shard", "file_id", "step")
         if split == "train":
-            out.select("shard", "line").write.mode("overwrite").partitionBy("shard").text(f"{out_dir}/train")
+            out.select("shard", "line").write.partitionBy("shard").text(f"{out_dir}/train")
         else:
-            out.select("line").write.mode("overwrite").text(f"{out_dir}/test")
+            out.select("line").write.text(f"{out_dir}/test")
 
 
 def load_sliding_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sparkcast.session import new_subdir
 from sparkcast.sources import read_table
 from sparkcast.sources.series import parse_series, series_long, step_ts, valid_series
 
@@ -15,14 +16,16 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series_long(valid_series(lines(spark, tables_dir)), KEYS)
+    """The long table of valid lines, written with the invalid ones and read back."""
+    folder = new_subdir(spark, "series")
+    write_series_long(lines(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/long")
 
 
-def write_series_long(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def write_series_long(raw: DataFrame, folder: str) -> None:
     """Write the long table (``long/``) and the invalid lines with their reason (``rejected/``)."""
-    p = parse_series(lines(spark, tables_dir))
-    series_long(p.where(F.col("reason").isNull()), KEYS).write.mode("overwrite").parquet(f"{out_dir}/long")
-    p.where(F.col("reason").isNotNull()).select(*KEYS, "reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    series_long(valid_series(raw), KEYS).write.parquet(f"{folder}/long")
+    parse_series(raw).where(F.col("reason").isNotNull()).select(*KEYS, "reason").write.parquet(f"{folder}/rejected")
 
 
 def series_dataset_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,15 +33,19 @@ def complete() -> "F.Column":
 
 
 def tabular_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete training rows as (label, features); fails when the training folder is empty."""
+    """Complete training rows as (label, features), written with the incomplete ones and read back;
+    fails when the training folder is empty."""
     t = training_rows(spark, tables_dir)
     if not t.select("line_no").head(1):
         raise ValueError("the training folder holds no rows")
-    return t.where(complete()).select("file_name", "line_no", "label", F.array(*FEATURES).alias("features"))
+    folder = new_subdir(spark, "labelled-rows")
+    quarantined_rows(t).write.parquet(f"{folder}/rejected")
+    t.where(complete()).select("file_name", "line_no", "label", F.array(*FEATURES).alias("features")).write.parquet(f"{folder}/complete")
+    return spark.read.parquet(f"{folder}/complete")
 
 
-def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training_rows(spark, tables_dir).where(~complete()).withColumn(
+def quarantined_rows(table: DataFrame) -> DataFrame:
+    return table.where(~complete()).withColumn(
         "reason", F.when(F.col("label").isNull(), "no label").otherwise("missing feature"))
 
 
