@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sparkcast.functions import arrays
 from sparkcast.functions.metrics import point_error_aggs
 from sparkcast.functions.probabilistic import interval_quantiles, sample_quantiles
 from sparkcast.operators.features import difference, forward_fill, lag_matrix
 from sparkcast.operators.resample import resample_mean, resample_sum
-from sparkcast.operators.scaling import minmax_expr
+from sparkcast.operators.scaling import minmax_expr, minmax_inverse_expr
 from sparkcast.operators.splits import contiguous_shard, fraction_cut
 
 
@@ -123,3 +124,19 @@ def test_leaf_budget_must_be_written_as_a_number(spark):
     runs = spark.createDataFrame([(i, "decision_tree", v) for i, v in values.items()], "run_id long, algorithm string, hyperparameters string")
     got = {r["run_id"]: (r["max_leaf_nodes"], r["valid"]) for r in tree_settings(runs).collect()}
     assert got == {1: (None, False), 2: (5, True), 3: (None, False), 4: (None, True), 5: (7, True)}
+
+
+def test_array_functions(spark):
+    a, b = F.array(*map(F.lit, [3.0, 4.0, 4.0])), F.array(*map(F.lit, [1.0, 0.0, 2.0]))
+    row = spark.range(1).select(arrays.top_k_indices(a, 2), arrays.argmax(a), arrays.dot(a, b), arrays.add(a, b),
+                                arrays.scale(b, F.lit(2.0)), arrays.norm2(F.slice(a, 1, 2)), arrays.softmax_array(a)).first()
+    assert list(row[:6]) == [[1, 2], 1, 11.0, [4.0, 4.0, 6.0], [2.0, 0.0, 4.0], 5.0]
+    assert row[6] == pytest.approx([0.1554, 0.4223, 0.4223], abs=1e-4)
+
+
+def test_scaling_is_undone(spark):
+    lo, hi = F.lit(-2.0), F.lit(6.0)
+    df = spark.createDataFrame([(-2.0,), (0.0,), (6.0,), (9.0,)], "v double")
+    scaled = minmax_expr(F.col("v"), lo, hi)
+    rows = df.select("v", scaled, minmax_inverse_expr(scaled, lo, hi)).collect()
+    assert [r[1] for r in rows] == [-1.0, -0.5, 1.0, 1.75] and all(r[2] == r[0] for r in rows)
