@@ -13,23 +13,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcast.llm.words import SPACES, WORD, table
+from sparkcast.llm.words import SPACES, WORD, table, word_count
+from sparkcast.session import settle
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: Size of the n-gram tables of small corpora.
+LEAST_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
 class RuleSettings:
     """``least_words`` and ``most_repeated`` (a share of the words) are the plain rules.
-    ``buckets``: size of the hashed n-gram tables. ``trusted_documents``: how many labelled
-    documents the trusted table is fitted on at most. ``least_ratio``: rejected below it.
-    ``prior``: n-grams added to each bucket of both tables."""
+    ``buckets``: size of the hashed n-gram tables; if None, it grows with the corpus so that a
+    bucket holds about ``load`` n-grams, because ratios of fuller buckets draw near 0.
+    ``most_gathered``: larger tables are joined to the n-grams instead of sent to every task.
+    ``least_ratio``: rejected below it. ``prior``: n-grams added to each bucket of both tables."""
 
     least_words: int = 10
     most_repeated: float = 0.2
-    buckets: int = 1 << 16
-    trusted_documents: int = 20_000
+    buckets: int | None = None
+    load: int = 24
+    most_gathered: int = 1 << 24
     least_ratio: float = -0.5
     prior: float = 1.0
 
@@ -81,25 +86,50 @@ def ngrams(hashes: Column, buckets: int) -> Column:
     return F.concat(F.transform(hashes, lambda h: F.pmod(h, F.lit(buckets))), F.filter(pairs, lambda p: p.isNotNull()))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, st: RuleSettings, text: str = "text") -> DataFrame:
-    """One row with ``ratios``: for each bucket, the log of trusted over corpus probability.
+def table_size(docs: DataFrame, st: RuleSettings, text: str = "text") -> int:
+    """Buckets for the n-grams of ``docs``, of which there are about two a word."""
+    if st.buckets is not None:
+        return st.buckets
+    words = docs.agg(F.sum(word_count(docs[text]))).first()[0] or 0
+    return max(LEAST_BUCKETS, 2 * words // st.load)
 
-    The corpus table counts every document. ``trusted`` lists ``doc_id``; at most
-    ``trusted_documents`` of them are used, so they are small enough to broadcast.
+
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, prior: float, text: str = "text") -> DataFrame:
+    """``bucket, ratio`` for every bucket: the log of trusted over corpus probability.
+
+    The corpus table counts every document, the trusted table those whose ``doc_id`` is in ``trusted``.
+    """
+    ids = trusted.select(F.col("doc_id").alias("trusted_id")).where(F.col("trusted_id").isNotNull()).distinct()
+    d = docs.select(docs["doc_id"].alias("id"), docs[text].alias("text")).join(ids, F.col("id") == F.col("trusted_id"), "left")
+    words = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    d = d.select(F.col("trusted_id").isNotNull().cast("long").alias("good"), words.alias("hashes"))
+    grams = d.select(F.explode(ngrams(F.col("hashes"), buckets)).alias("bucket"), F.lit(1).cast("long").alias("n"), "good")
+    none = F.lit(0).cast("long")
+    every = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket"), none.alias("n"), none.alias("good"))
+    counts = settle(grams.unionByName(every).groupBy("bucket").agg(
+        *[(F.sum(c) + prior).alias(c) for c in ("n", "good")]), "ngram-counts")
+    scale = counts.agg(F.log(F.sum("n") / F.sum("good"))).first()[0]
+    return counts.select("bucket", (F.log(F.col("good") / F.col("n")) + scale).alias("ratio"))
+
+
+def gathered(ratios: DataFrame) -> DataFrame:
+    """One row with all ``ratios`` in the order of their buckets, put together from sorted blocks."""
+    def in_order(at: str, value: str) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.struct(at, value))), lambda x: x[value])
+
+    blocks = ratios.groupBy(F.shiftright("bucket", 12).alias("block")).agg(in_order("bucket", "ratio").alias("part"))
+    return blocks.agg(F.flatten(in_order("block", "part")).alias("ratios"))
+
+
+def mean_ratios(d: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``d`` with the mean ``ratio`` of each row's ``grams``, by a join that holds no table in a task.
+
+    Rows are told apart by a 128-bit digest of their words; copies have the same mean, also taken together.
     """
-    ids = (trusted.select(F.col("doc_id").alias("trusted_id")).where(F.col("trusted_id").isNotNull()).distinct()
-           .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(st.trusted_documents))
-    words = F.transform(F.regexp_extract_all(docs[text], F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
-    d = docs.select(docs["doc_id"].alias("id"), words.alias("hashes"))
-    d = d.join(F.broadcast(ids), F.col("id") == F.col("trusted_id"), "left")
-    grams = d.select(F.col("trusted_id").isNotNull().cast("long").alias("good"),
-                     F.explode(ngrams(F.col("hashes"), st.buckets)).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
-    every = docs.sparkSession.range(st.buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
-    every = every.select("bucket", *[(F.coalesce(c, F.lit(0)) + st.prior).alias(c) for c in ("n", "good")])
-    row = every.agg(F.array_sort(F.collect_list(F.struct("bucket", F.log(F.col("good") / F.col("n")).alias("log")))).alias("logs"),
-                    F.log(F.sum("n") / F.sum("good")).alias("scale"))
-    return row.select(F.transform("logs", lambda x: x["log"] + F.col("scale")).alias("ratios"))
+    d = d.withColumn("text_key", F.struct(F.xxhash64("hashes").alias("a"), F.xxhash64(F.lit(1), "hashes").alias("b")))
+    means = (d.select("text_key", F.explode("grams").alias("bucket")).join(ratios, "bucket")
+             .groupBy("text_key").agg(F.avg("ratio").alias("ratio")))
+    return d.join(means, "text_key", "left").withColumn("ratio", F.coalesce("ratio", F.lit(0.0))).drop("text_key")
 
 
 def judge(docs: DataFrame, trusted: DataFrame, settings: RuleSettings | None = None, text: str = "text") -> DataFrame:
@@ -111,17 +141,22 @@ def judge(docs: DataFrame, trusted: DataFrame, settings: RuleSettings | None = N
     documents both tables are flat against each other and only the plain rules reject.
     """
     st = settings or RuleSettings()
+    d = with_counts(docs, text)
     if trusted.where(F.col("doc_id").isNotNull()).isEmpty():
-        ratios = docs.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), st.buckets).alias("ratios"))
+        d = d.withColumn("ratio", F.lit(0.0))
     else:
-        ratios = log_ratios(docs, trusted, st, text)
-    d = with_counts(docs, text).withColumn("grams", ngrams(F.col("hashes"), st.buckets))
-    d = d.withColumn("ratios", ratios.scalar())
-    total = F.aggregate("grams", F.lit(0.0), lambda a, b: a + F.get("ratios", b.cast("int")))
-    # The row number is never negative. It keeps a later filter on the verdict above this step;
-    # moved below it, the filter would hash a text's words again for each of them.
-    once = F.monotonically_increasing_id() >= 0
-    d = d.withColumn("ratio", F.when(once, F.coalesce(F.try_divide(total, F.size("grams")), F.lit(0.0))))
+        buckets = table_size(docs, st, text)
+        ratios = log_ratios(docs, trusted, buckets, st.prior, text)
+        d = d.withColumn("grams", ngrams(F.col("hashes"), buckets))
+        if buckets > st.most_gathered:
+            d = mean_ratios(d, ratios)
+        else:
+            d = d.withColumn("ratios", gathered(ratios).scalar())
+            total = F.aggregate("grams", F.lit(0.0), lambda a, b: a + F.get("ratios", b.cast("int")))
+            # The row number is never negative. It keeps a later filter on the verdict above this step;
+            # moved below it, the filter would hash a text's words again for each of them.
+            once = F.monotonically_increasing_id() >= 0
+            d = d.withColumn("ratio", F.when(once, F.coalesce(F.try_divide(total, F.size("grams")), F.lit(0.0))))
     failed = (F.col("n_words") < st.least_words) | (100 * F.col("n_repeat_words") > round(100 * st.most_repeated) * F.col("n_words"))
     return (d.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= st.least_ratio))

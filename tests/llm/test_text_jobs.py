@@ -8,9 +8,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkcast.llm import decontaminate, mixing, ranking, rules, simhash
 from sparkcast.llm.components import connected_components
+from sparkcast.llm.words import table
 
 DOCS = "doc_id long, text string, lang string, source string, size long, key string"
 
@@ -111,6 +113,24 @@ def test_ratio_against_plain_counts(spark):
         assert math.isclose(got[i], want, abs_tol=1e-9)
 
 
+def test_joined_ratios_equal_gathered_ones(spark, docs):
+    trusted = spark.createDataFrame([(i,) for i in range(10, 40)], "doc_id long")
+    one, other = (sorted((str(r["row"]), r["ratio"]) for r in rules.judge(docs, trusted, st).collect())
+                  for st in (rules.RuleSettings(), rules.RuleSettings(most_gathered=0)))
+    assert len(one) == len(other) == docs.count()
+    assert all(a[0] == b[0] and math.isclose(a[1], b[1], abs_tol=1e-9) for a, b in zip(one, other))
+
+
+def test_bad_documents_are_rejected_at_every_size(spark, data_root):
+    shares = []
+    for size in ("sf0.01", "sf0.1"):
+        docs, labels = (table(spark, f"{data_root}/{size}", t) for t in ("documents", "labels"))
+        judged = rules.judge(docs.select("doc_id", "text").repartition(8), rules.trusted_labels(labels))
+        bad = judged.select("row.doc_id", "ratio").join(labels.where("quality = 0"), "doc_id")
+        shares.append(bad.agg(F.avg((F.col("ratio") < -0.5).cast("int"))).first()[0])
+    assert min(shares) > 0.8 and abs(shares[0] - shares[1]) < 0.1
+
+
 def test_near_duplicates_against_all_pairs(docs):
     got = simhash.near_duplicates(docs).collect()
     prints = {r["fingerprint"] for r in got}
