@@ -172,7 +172,9 @@ def close_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     pairs = (left.select("a", "at.*").join(right.select("b", "at.*"), ["part", "key"])
              .where((F.col("a") != F.col("b")) & near)
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    return spanning_links(pairs).distinct()
+    # Which links a task keeps depends on the order of its rows, so a repeated task may choose others.
+    # Written first, each task's links come from one attempt.
+    return settle(spanning_links(pairs), "close-links").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:

@@ -146,6 +146,12 @@ def test_near_duplicates_against_all_pairs(docs):
     assert {r["fingerprint"] for r in got if r["doc_id"] in (1, 2)} == {0}
 
 
+def test_thinned_links_are_written_before_they_are_shuffled(spark):
+    links = simhash.close_links(spark.createDataFrame([(1,), (3,), (7,), (1 << 40,)], "fingerprint long"))
+    assert "MapInArrow" not in links._jdf.queryExecution().toString()
+    assert {x for r in links.collect() for x in r} == {1, 3, 7, 1 << 40}
+
+
 def test_parts_find_every_close_fingerprint():
     rng = np.random.default_rng(5)
     both = np.full((64, 64), 250.0) + 250 * np.eye(64)
