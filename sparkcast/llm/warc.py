@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -38,8 +39,13 @@ def record(kind: str, name: str, block: bytes, **more: str | None) -> bytes:
     return gzip.compress(raw, compresslevel=4, mtime=0)
 
 
-def capture_name(page: int | None, part: str) -> str:
-    return f"urn:capture:{'' if page is None else page}:{part}"
+def capture_name(path: str, place: int, part: str) -> str:
+    """Id of a record, made of its file and place there, so that no two captures share one."""
+    return f"urn:capture:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{place}')}:{part}"
+
+
+def address_of(url: str | None) -> str:
+    return quote(url or "", safe="%/:=&?~#+!$,;'@()*[]")
 
 
 def write_captures(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -47,17 +53,19 @@ def write_captures(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
 
     Of captures with equal payloads of at least ``least_revisit_bytes``, that with the smallest
     page id is the response and the others revisit it; smaller payloads are always responses. A null
-    html is an empty payload, a null url an empty address; rows without an id are responses.
+    html is an empty payload, a null url an empty address; rows without an id are responses. A revisit
+    names the response's address in its header, and its page id in the metadata.
     ``date`` stands for the time of capture, which the table lacks.
     """
     ship_package(pages.sparkSession)
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
     p = pages.select("page_id", "url", payload.alias("payload"))
     sums = settle(p.where(F.length("payload") >= least_revisit_bytes)
-                  .select("page_id", F.sha1("payload").alias("sum")), "payload-sums")
-    firsts = sums.groupBy("sum").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+                  .select("page_id", "url", F.sha1("payload").alias("sum")), "payload-sums")
+    first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
+    firsts = sums.groupBy("sum").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     # found on narrow rows, so that pages with a frequent payload are not gathered with their html
-    again = (sums.join(firsts, "sum").where(F.col("page_id") > F.col("first"))
+    again = (sums.join(firsts, "sum").where(F.col("page_id") > F.col("first.page_id"))
              .select("page_id", "sum", "first").distinct())
     p = p.withColumn("sum", F.sha1("payload")).join(again, ["page_id", "sum"], "left").drop("sum")
 
@@ -69,20 +77,22 @@ def write_captures(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
                     path, out = create(folder, "captures", ".warc.gz")
                     out.write(record("warcinfo", f"urn:file:{path.rpartition('/')[2]}", b"format: WARC File Format 1.1\r\n",
                                      WARC_Date=date, Content_Type="application/warc-fields"))
-                address = quote(url or "", safe="%/:=&?~#+!$,;'@()*[]")
-                name, kind = capture_name(page, "response"), "response" if first is None else "revisit"
+                address = address_of(url)
+                name, kind = capture_name(path, n, "response"), "response" if first is None else "revisit"
                 common = {"WARC_Date": date, "WARC_Target_URI": address}
                 sha = digest(body)
                 more = {} if first is None else {
-                    "WARC_Refers_To": f"<{capture_name(first, 'response')}>",
+                    "WARC_Refers_To_Target_URI": address_of(first["url"]), "WARC_Refers_To_Date": date,
                     "WARC_Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                 out.write(record(kind, name, HTTP + (body if first is None else b""), **common, **more,
                                  WARC_Payload_Digest=f"sha1:{sha}", Content_Type="application/http; msgtype=response"))
                 host, _, rest = address.partition("://")[2].partition("/")
-                out.write(record("request", capture_name(page, "request"), f"GET /{rest} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode(),
+                out.write(record("request", capture_name(path, n, "request"), f"GET /{rest} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode(),
                                  **common, WARC_Concurrent_To=f"<{name}>", Content_Type="application/http; msgtype=request"))
                 fields = f"page-id: {'' if page is None else page}\r\npayload-bytes: {len(body)}\r\n"
-                out.write(record("metadata", capture_name(page, "metadata"), fields.encode(), **common,
+                if first is not None:
+                    fields += f"refers-to-page-id: {first['page_id']}\r\n"
+                out.write(record("metadata", capture_name(path, n, "metadata"), fields.encode(), **common,
                                  WARC_Concurrent_To=f"<{name}>", Content_Type="application/warc-fields"))
                 n += 1
         if out is not None:
@@ -169,4 +179,4 @@ def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         field("page-id").try_cast("long").alias("page_id"),
         F.coalesce("response.payload_bytes", field("payload-bytes").try_cast("long")).alias("payload_bytes"),
         "response.payload_digest", "response.record_type",
-        F.regexp_extract("response.refers_to", r":(-?\d+):", 1).try_cast("long").alias("refers_to"))
+        field("refers-to-page-id").try_cast("long").alias("refers_to"))

@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -54,12 +55,16 @@ def test_messages_give_exact_marginals(model):
 def test_archives_round_trip(spark):
     html = ["<p>ä</p>", "<p>ä</p>", None, "", "x" * 200_000 + "\r\n\r\nWARC/1.1\r\n", "<p>ä</p>"]
     rows = [(i, f"http://a.example/{i} ü" if i else None, h) for i, h in enumerate(html)] + [(None, None, "<p>ä</p>")]
+    rows += [(None, None, "<p>ä</p>"), (None, "http://b.example/", "other"), rows[1], rows[4]]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
     files = warc.write_captures(table, new_subdir(spark, "archive"))
-    got = {r["response"]["record_id"]: r for r in warc.assemble(warc.read_records(files)).collect()}
-    assert len(got) == 7
-    for i, _, h in rows:
-        r, body = got[warc.capture_name(i, "response")], (h or "").encode()
+    got = defaultdict(list)
+    for r in warc.assemble(warc.read_records(files)).collect():
+        got[r["metadata"]["fields"].split("\r\n")[0], r["response"]["url"]].append(r)
+    assert sum(map(len, got.values())) == len(rows) == 11
+    for i, url, h in rows:
+        # each of several equal rows takes one of their captures
+        r, body = got[f"page-id: {'' if i is None else i}", warc.address_of(url)].pop(), (h or "").encode()
         first = None if i is None else min(j for j, x in enumerate(html) if (x or "") == (h or ""))
         assert r["response"]["payload_digest"] == base64.b32encode(hashlib.sha1(body).digest()).decode()
         assert f"payload-bytes: {len(body)}\r\n" in r["metadata"]["fields"] and r["request"]["fields"].startswith("GET /")
@@ -67,7 +72,7 @@ def test_archives_round_trip(spark):
             assert (r["response"]["record_type"], bytes(r["response"]["payload"])) == ("response", body)
         else:
             assert r["response"]["record_type"] == "revisit"
-            assert r["response"]["refers_to"] == warc.capture_name(first, "response")
+            assert f"\r\nrefers-to-page-id: {first}\r\n" in r["metadata"]["fields"]
     big = warc.write_captures(table, new_subdir(spark, "archive"), least_revisit_bytes=100)
     assert {r["record_type"] for r in warc.read_records(big, payloads=False).collect()} == {"response", "request", "metadata"}
     assert gzip.decompress(warc.record("metadata", "urn:x", b"a: b")).endswith(b"Content-Length: 4\r\n\r\na: b\r\n\r\n")
