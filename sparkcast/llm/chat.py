@@ -54,6 +54,10 @@ def instruction_template(turns: list[Turn]) -> str:
                    for role, text in turns)
 
 
+#: How many earlier turns the rendering of a turn depends on.
+instruction_template.looks_back = 0
+
+
 def read_turns(piece: str) -> list[Turn]:
     """The turns of a text that ``instruction_template`` made."""
     return [("assistant", unescape(m[3])) if m[3] is not None else (read_role(m[1]), unescape(m[2]))
@@ -77,16 +81,19 @@ def by_turn(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]
         yield from zip(*(b.column(c).to_pylist() for c in columns))
 
 
-def format_turns(turns: DataFrame, template: Callable[[list[Turn]], str] = instruction_template, context: int = 16) -> DataFrame:
+def format_turns(turns: DataFrame, template: Callable[[list[Turn]], str] = instruction_template,
+                 context: int | None = None) -> DataFrame:
     """Rendered turns, in order: ``conv_id, place, piece, loss_from, loss_to, rewritten``.
 
     ``turns`` needs ``conv_id, turn, role, text``. A conversation's text is its pieces one after
-    another; characters from ``loss_from`` up to ``loss_to`` of a piece are trained on. Turns are
-    rendered after the ``context`` turns before them, which is all a template may look back on, so
-    a conversation of any length passes through a task without being held there. Null roles and
-    texts are empty; null turns come last; rows with the same turn are ordered by role and text.
+    another; characters from ``loss_from`` up to ``loss_to`` of a piece are trained on. A turn is
+    rendered after all turns before it. Only a template that says in ``looks_back`` how many of them
+    it depends on gets no more than these (or ``context``, if given), so that a conversation of any
+    length passes through a task without being held there. Null roles and texts are empty; null
+    turns come last; rows with the same turn are ordered by role and text.
     """
     ship_package(turns.sparkSession)
+    back = getattr(template, "looks_back", None) if context is None else context
 
     def run(batches):
         now, before, place, rows = None, [], 0, []
@@ -94,7 +101,10 @@ def format_turns(turns: DataFrame, template: Callable[[list[Turn]], str] = instr
             if conv != now or place == 0:
                 now, before, place = conv, [], 0
             rows.append((conv, place, *locate(before, (role, text), template)))
-            before, place = [*before, (role, text)][-context:], place + 1
+            before.append((role, text))
+            if back is not None:
+                del before[:max(len(before) - back, 0)]
+            place += 1
             if len(rows) >= 1000:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
                 rows = []

@@ -136,6 +136,18 @@ def test_templates_that_rewrite_history_are_told(spark):
     assert got[2]["loss_from"] == got[2]["loss_to"] == 0
 
 
+def test_templates_see_long_conversations_from_their_start(spark):
+    def shortens_first(turns):
+        assert turns[0][0] == "user"
+        return "".join(f"[{'...' if i == 0 and len(turns) > 30 else t}]" for i, (_, t) in enumerate(turns))
+
+    # turns made up for this test
+    turns = spark.createDataFrame([(1, i, ("user", "assistant")[i % 2], f"t{i}") for i in range(40)],
+                                  "conv_id long, turn long, role string, text string")
+    got = chat.format_turns(turns, shortens_first).orderBy("place").collect()
+    assert [r["place"] for r in got if r["rewritten"]] == [30]
+
+
 def test_url_rules_and_aliases(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("b.org", "/x", "block")],
                                   "host string, path string, verdict string")
