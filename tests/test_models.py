@@ -11,6 +11,7 @@ from sparkcast.models.data_parallel import TrainConfig, evaluate, fit_data_paral
 from sparkcast.models.lstm import LSTMRegressor, fit_lstm
 from sparkcast.models.nn import DenseNet, LeNet
 from sparkcast.models.sampling import ar1_sample_paths
+from sparkcast.plans import recurrent
 
 
 def numeric_gradient_error(loss_fn, ps, grads, rng, probes=5):
@@ -82,3 +83,16 @@ def test_ar1_sample_paths_are_reproducible_and_partition_free(spark):
     b = ar1_sample_paths(p.repartition(3), ["k"], 5, 50, seed=3).toPandas().sort_values(["sample_id", "step"]).reset_index(drop=True)
     assert a.value.equals(b.value)
     assert abs(a[a.step == 1].value.mean() - 10.0) < 0.6
+
+
+def test_recurrent_forecasts_train_for_30_epochs(spark, data_root, monkeypatch):
+    seen, make = [], recurrent._forecast_group
+
+    def noted(keys, variables, units, epochs, seed):
+        seen.append(epochs)
+        return make(keys, variables, units, epochs, seed)
+
+    monkeypatch.setattr(recurrent, "_forecast_group", noted)
+    recurrent.trade_volume_lstm_forecast(spark, f"{data_root}/sf0.001")
+    recurrent.trade_price_volume_lstm_forecast(spark, f"{data_root}/sf0.001")
+    assert seen == [30, 30]
