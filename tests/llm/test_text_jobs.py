@@ -97,7 +97,7 @@ def test_counts_of_quality_rules(docs, spark):
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == (
             len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered))
         assert r["base_failed"] == (len(w) < 10 or 100 * len(covered) > 20 * len(w))
-        assert r["kept"] == (not r["base_failed"] and r["ratio"] >= -0.5)
+        assert not (r["kept"] and r["base_failed"])
 
 
 def test_ratio_against_plain_counts(spark):
@@ -113,12 +113,15 @@ def test_ratio_against_plain_counts(spark):
         assert math.isclose(got[i], want, abs_tol=1e-9)
 
 
-def test_joined_ratios_equal_gathered_ones(spark, docs):
-    trusted = spark.createDataFrame([(i,) for i in range(10, 40)], "doc_id long")
-    one, other = (sorted((str(r["row"]), r["ratio"]) for r in rules.judge(docs, trusted, st).collect())
-                  for st in (rules.RuleSettings(), rules.RuleSettings(most_gathered=0)))
-    assert len(one) == len(other) == docs.count()
-    assert all(a[0] == b[0] and math.isclose(a[1], b[1], abs_tol=1e-9) for a, b in zip(one, other))
+def test_trusted_ids_that_are_not_sent_count_the_same(spark, docs, monkeypatch):
+    trusted = docs.where("doc_id % 3 = 0").select("doc_id")
+
+    def judged():
+        return sorted((str(r["row"]), round(r["ratio"], 5), r["kept"]) for r in rules.judge(docs, trusted).collect())
+
+    sent = judged()
+    monkeypatch.setattr(rules, "MOST_SENT", 0)
+    assert judged() == sent
 
 
 def test_bad_documents_are_rejected_at_every_size(spark, data_root):
@@ -126,9 +129,9 @@ def test_bad_documents_are_rejected_at_every_size(spark, data_root):
     for size in ("sf0.01", "sf0.1"):
         docs, labels = (table(spark, f"{data_root}/{size}", t) for t in ("documents", "labels"))
         judged = rules.judge(docs.select("doc_id", "text").repartition(8), rules.trusted_labels(labels))
-        bad = judged.select("row.doc_id", "ratio").join(labels.where("quality = 0"), "doc_id")
-        shares.append(bad.agg(F.avg((F.col("ratio") < -0.5).cast("int"))).first()[0])
-    assert min(shares) > 0.8 and abs(shares[0] - shares[1]) < 0.1
+        kept = judged.where("not base_failed").select("row.doc_id", F.col("kept").cast("int").alias("kept")).join(labels, "doc_id")
+        shares.append({r["quality"]: r["kept"] for r in kept.groupBy("quality").agg(F.avg("kept").alias("kept")).collect()})
+    assert all(s[0] < 0.1 and s[1] > 0.98 for s in shares)
 
 
 def test_near_duplicates_against_all_pairs(docs):
