@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from sparkcast.models.best_first import grow_tree, predict_leaves, save_nodes
 from sparkcast.models.tree import depth_for_leaves, fit_tree, load, save, score
 from sparkcast.operators.blocks import join_by_block
 from sparkcast.session import new_subdir, settle
@@ -53,13 +54,23 @@ def tabular_take_blocks(spark: SparkSession, tables_dir: str, stride: int = 50,
                         length: int = 10) -> DataFrame:
     """Rows at positions ``offset .. offset+length-1`` of every ``stride`` rows per file, minus
     the file's last kept row."""
-    t = training_rows(spark, tables_dir)
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    t = t.withColumn("_pos", F.row_number().over(w) - 1)
+    t = with_positions(training_rows(spark, tables_dir))
     r = F.pmod(F.col("_pos"), F.lit(stride))
-    k = t.where((r >= offset) & (r < offset + length))
-    k = k.withColumn("_last", F.max("_pos").over(Window.partitionBy("file_name")))
-    return k.where(F.col("_pos") < F.col("_last")).select("file_name", "line_no", "label", *FEATURES)
+    k = settle(t.where((r >= offset) & (r < offset + length)), "blocks")
+    last = k.groupBy("file_name").agg(F.max("_pos").alias("_last"))
+    return k.join(last, "file_name").where(F.col("_pos") < F.col("_last")).select("file_name", "line_no", "label", *FEATURES)
+
+
+def with_positions(table: DataFrame, block: int = 100_000) -> DataFrame:
+    """Add ``_pos``, each row's 0-based position in its file. Blocks of lines are numbered apart, and
+    the rows of the blocks before them are added from a small table."""
+    t = table.withColumn("_block", F.floor(F.col("line_no") / block))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = t.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select("file_name", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_no"))
+    t = t.withColumn("_pos", inside - 1).join(sizes, ["file_name", "_block"])
+    return t.withColumn("_pos", F.col("_pos") + F.col("_before")).drop("_block", "_before")
 
 
 def tabular_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,3 +160,34 @@ def tree_holdout(table: DataFrame, stride: int = 50, offset: int = 40) -> DataFr
     save(fit_tree(table.where(~held & complete()), "label", FEATURES), path)
     return score(load(path), table.where(held & complete()), ["file_name", "line_no", "label"]) \
         .withColumnRenamed("predicted_label", "prediction")
+
+
+def compare_budgets(budgets: DataFrame, fitting: DataFrame, unseen: DataFrame, folder: str) -> DataFrame:
+    """``run_id, max_leaf_nodes, leaves, fit_errors, n_holdout, holdout_accuracy`` for each row of ``budgets``.
+
+    All trees are beginnings of one, grown best split first up to the largest budget. Each is saved
+    in ``folder`` and read again to predict the ``unseen`` rows; both tables have ``label`` and the features.
+    """
+    spark = budgets.sparkSession
+    sizes = [r[0] for r in budgets.select("max_leaf_nodes").distinct().collect()]
+    schema = "max_leaf_nodes int, leaves int, fit_errors long, n_holdout long, holdout_accuracy double"
+    found = []
+    if sizes:
+        vectors = [t.select("label", F.array(*FEATURES).alias("features")) for t in (fitting, unseen)]
+        tree = grow_tree(vectors[0], max(sizes))
+        for size in sorted(sizes):
+            save_nodes(spark, tree.cut(size), f"{folder}/max_leaf_nodes={size}")
+            hits = predict_leaves(spark.read.parquet(f"{folder}/max_leaf_nodes={size}"), vectors[1])
+            n, right = hits.agg(F.count(F.lit(1)), F.avg((F.col("label") == F.col("predicted_label")).cast("double"))).first()
+            found.append((size, *tree.cut(size).score(), n, right))
+    return budgets.join(F.broadcast(spark.createDataFrame(found, schema)), "max_leaf_nodes").select("run_id", *[c.split()[0] for c in schema.split(", ")])
+
+
+def tabular_budget_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tree within the leaf budget of every submitted run, tried on rows that it has not seen."""
+    from sparkcast.plans.runs import tree_settings
+    budgets = tree_settings(read_table(spark, tables_dir, "training_runs")).where(F.col("max_leaf_nodes").isNotNull())
+    held = tabular_take_blocks(spark, tables_dir).select("file_name", "line_no", F.lit(True).alias("held"))
+    table = settle(training_rows(spark, tables_dir).where(complete()).join(held, ["file_name", "line_no"], "left"), "labelled-rows")
+    return compare_budgets(budgets.select("run_id", "max_leaf_nodes"), table.where(F.col("held").isNull()), table.where("held"),
+                           new_subdir(spark, "trees"))

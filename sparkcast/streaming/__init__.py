@@ -49,18 +49,3 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def event_time(ts_ntz) -> "F.Column":
-    """Watermarks need TIMESTAMP; map the zone-less wall time to the instant with the same
-    UTC reading, independent of the session time zone."""
-    c = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c))
-
-
-def wall_time(ts_event) -> "F.Column":
-    """Inverse of :func:`event_time`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts_event), F.expr(_EPOCH_NTZ))

@@ -1,126 +1,97 @@
-"""Stateful streaming forecasts: per meter, keep the open 2-hour buckets, the last closed
-level and the last difference, and forecast the next bucket each time one closes.
+"""Streaming forecasts of the next 2-hour bucket of each meter, and the next minute of each venue.
 
-The per-meter model is a one-lag autoregression on differences fitted in batch on what came
-before the streamed rows; the stream joins it as a static table. ``applyInPandasWithState`` holds the state
-between micro-batches and an event-time timeout closes buckets once the watermark passes
-their end, filling buckets without readings with 0 as the batch grid does.
+A batch first corrects the sums of the buckets that its rows fall into, whenever they arrive.
+Then the series that it touched are forecast anew from their sums, so a late row also changes the
+forecasts that depend on it. What is kept between batches is one sum per bucket, not the rows' order:
+any way of delivering the same rows ends in the same forecasts.
+
+The model is a one-lag autoregression on differences, fitted in batch on what came before the
+streamed rows.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from sparkcast.session import new_subdir, ship_package
-from sparkcast.sources.meter import RAW_SCHEMA, with_parsed
-from sparkcast.streaming import event_time, run_to_end, table_stream, wall_time
-
-BUCKET_MS = 2 * 3600 * 1000
-DAY_MS = 24 * 3600 * 1000
-STATE = "open string, last_bucket long, last_value double, last_diff double, slope double, intercept double"
-
-
-def output_schema(key_type: str) -> str:
-    return f"key {key_type}, bucket_ms long, value double, forecast double"
-
-
-def advance_fn(bucket_ms: int, by_day: bool = False):
-    """State function over rows (key, ms, x, slope, intercept): sums x per bucket and, for
-    each bucket the watermark has passed (and every empty bucket before it), emits the
-    bucket's value and the forecast for the next bucket. With ``by_day`` each date is a series
-    of its own (a market closes overnight), and the time between is not filled."""
-    def run(key, batches, state):
-        yield from _advance(key, batches, state, bucket_ms, by_day)
-    return run
-
-
-def _advance(key, batches, state, bucket_ms, by_day=False):
-    BUCKET_MS = bucket_ms
-    meter_id = key[0]
-    if state.exists:
-        open_s, last_bucket, last_value, last_diff, slope, intercept = state.get
-        buckets = {int(k): v for k, v in json.loads(open_s).items()}
-    else:
-        buckets, last_bucket, last_value, last_diff, slope, intercept = {}, None, None, None, None, None
-    if not state.hasTimedOut:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            slope, intercept = pdf["slope"].iloc[0], pdf["intercept"].iloc[0]
-            b = (pdf["ms"] // BUCKET_MS) * BUCKET_MS
-            sums = pdf.assign(b=b).groupby("b")["x"].sum(min_count=1)
-            for bk, v in sums.items():
-                cur = buckets.get(int(bk), 0.0)
-                buckets[int(bk)] = cur + (0.0 if pd.isna(v) else float(v))
-    wm = state.getCurrentWatermarkMs()
-    out = []
-    closable = sorted(b for b in buckets if b + BUCKET_MS <= wm)
-    for b in closable:
-        if last_bucket is not None and by_day and b // DAY_MS != last_bucket // DAY_MS:
-            last_bucket, last_value, last_diff = None, None, None
-        start = b if last_bucket is None else last_bucket + BUCKET_MS
-        for gap_b in range(start, b + 1, BUCKET_MS):
-            v = buckets.pop(gap_b, 0.0)
-            d = None if last_value is None else v - last_value
-            a = float(intercept) if intercept is not None and not pd.isna(intercept) else 0.0
-            s = float(slope) if slope is not None and not pd.isna(slope) else 0.0
-            out.append((meter_id, gap_b, v, v + a + s * (d if d is not None else 0.0)))
-            last_bucket, last_value, last_diff = gap_b, v, d
-    state.update((json.dumps({str(k): v for k, v in buckets.items()}), last_bucket, last_value, last_diff,
-                  None if slope is None or pd.isna(slope) else float(slope),
-                  None if intercept is None or pd.isna(intercept) else float(intercept)))
-    if buckets:
-        state.setTimeoutTimestamp(max(wm + 1, min(buckets) + BUCKET_MS))
-    if out:
-        yield pd.DataFrame(out, columns=["key", "bucket_ms", "value", "forecast"])
-
-
-def meter_forecast_stream(readings: DataFrame, params: DataFrame, delay: str = "6 hours") -> DataFrame:
-    p = with_parsed(readings).where(F.col("ts").isNotNull()).select(
-        "meter_id", event_time("ts").alias("ev"), F.col("global_active_power").alias("gap"))
-    p = p.withWatermark("ev", delay).dropDuplicates(["meter_id", "ev", "gap"])
-    p = p.join(params.select("meter_id", "slope", "intercept"), "meter_id", "left")
-    p = p.select(F.col("meter_id").alias("key"), "ev", F.unix_millis("ev").alias("ms"), F.col("gap").alias("x"),
-                 "slope", "intercept")
-    return p.groupBy("key").applyInPandasWithState(
-        advance_fn(BUCKET_MS), output_schema("long"), STATE, "append", GroupStateTimeout.EventTimeTimeout)
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+from sparkcast.operators.resample import fill_grid_gaps
+from sparkcast.session import new_subdir
+from sparkcast.sources.meter import RAW_SCHEMA
+from sparkcast.streaming import correcting_sink, latest_per_key, run_to_end, table_stream
+from sparkcast.streaming.buckets import bucket_sums, meter_rows, minute_volumes, valid_bins
+
+
+def forecast_next(sums: DataFrame, params: DataFrame, series: list[str], time: str, value: str, freq: str) -> DataFrame:
+    """``series, time, value, forecast_<time>, forecast``: what each bucket says about the next one.
+
+    Buckets without rows between a series' first and last one are 0. ``params`` has ``slope`` and
+    ``intercept`` per first column of ``series``; without them, the last value is the forecast.
+    """
+    dense = fill_grid_gaps(sums.select(*series, time, F.col(value).cast("double").alias(value)), series, time, freq, {value: F.lit(0.0)})
+    change = F.coalesce(F.col(value) - F.lag(value).over(Window.partitionBy(*series).orderBy(time)), F.lit(0.0))
+    d = dense.withColumn("change", change).join(params.select(series[0], "slope", "intercept"), series[0], "left")
+    step = F.coalesce("intercept", F.lit(0.0)) + F.coalesce("slope", F.lit(0.0)) * F.col("change")
+    return d.select(*series, time, value, (F.col(time) + F.expr(f"INTERVAL {freq}")).alias(f"forecast_{time}"),
+                    (F.col(value) + step).alias("forecast"))
+
+
+def forecasting_sink(folder: str, prepare, keys: list[str], day: Column, summarize, series: list[str], forecast):
+    """foreachBatch writer that keeps sums per ``keys`` and the ``forecast`` of each series that they belong to.
+
+    A batch that is replayed after a restart replaces its own sums and forecasts.
+    """
+    write_sums = correcting_sink(f"{folder}/rows", f"{folder}/sums", prepare, keys, day, summarize)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        write_sums(df, batch_id)
+        touched = spark.read.parquet(f"{folder}/sums/batch_id={batch_id}")
+        touched = with_day(touched, series).select(*series).distinct()
+        sums = with_day(latest_per_key(spark, f"{folder}/sums", keys), series)
+        (forecast(sums.join(touched, series, "left_semi"))
+         .write.mode("overwrite").parquet(f"{folder}/forecasts/batch_id={batch_id}"))
+    return write
+
+
+def with_day(sums: DataFrame, series: list[str]) -> DataFrame:
+    """Add the trade date where each day is a series of its own."""
+    return sums.withColumn("trade_date", F.to_date("ts")) if "trade_date" in series else sums
+
+
+def start_meter_forecasts(spark: SparkSession, source: str, folder: str, params: DataFrame, max_files: int | None = None):
+    """Forecast each meter's next bucket as readings arrive; see ``meter_forecasts`` for the result."""
+    write = forecasting_sink(
+        folder, meter_rows, ["meter_id", "bucket"], F.to_date("bucket"), bucket_sums, ["meter_id"],
+        lambda sums: forecast_next(sums.withColumnRenamed("active", "value"), params, ["meter_id"], "bucket", "value", "2 hours"))
+    return (table_stream(spark, source, RAW_SCHEMA, max_files).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def meter_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_per_key(spark, f"{folder}/forecasts", ["meter_id", "bucket"])
 
 
 def meter_stream_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-bucket forecasts emitted as each meter's buckets close. The model is fitted on the
+    """Next-bucket forecasts of every meter, made as its readings stream in. The model is fitted on the
     archived sums from before a meter's readings, so it has seen none of what it forecasts; a
     meter without an archive is forecast to stay at its last sum."""
     from sparkcast.plans.meter import ar1_fit_full
+    from sparkcast.session import settle
     from sparkcast.sources import read_table
-    ship_package(spark)
-    params = ar1_fit_full(read_table(spark, tables_dir, "meter_archive"), ["meter_id"], "bucket", "active")
-    base = new_subdir(spark, "meter-forecast-stream")
-    s = meter_forecast_stream(table_stream(spark, f"{tables_dir}/meter_readings.parquet", RAW_SCHEMA, None), params)
-    q = (s.writeStream.outputMode("append").format("parquet").option("path", f"{base}/sink")
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    out = spark.read.parquet(f"{base}/sink")
-    bucket = wall_time(F.timestamp_millis("bucket_ms"))
-    return out.select(F.col("key").alias("meter_id"), bucket.alias("bucket"), "value",
-                      F.timestamp_add("HOUR", F.lit(2), bucket).alias("forecast_bucket"), "forecast")
-
-
-def venue_forecast_stream(bins: DataFrame, params: DataFrame, delay: str = "3 hours") -> DataFrame:
-    """Per venue: minute volume totals of valid, distinct bins and next-minute forecasts."""
-    from sparkcast.sources.trades import BIN_IDENTITY, PRICES, minute_ts, reject_reason
-    ok = bins.where(reject_reason(bins).isNull()).select(
-        "venue", F.trim(F.col("mnemonic")).alias("mnemonic"), event_time(minute_ts(F.col("date"), F.col("time"))).alias("ev"),
-        *PRICES, "traded_volume", "number_of_trades").where(F.col("ev").isNotNull())
-    ok = ok.withWatermark("ev", delay).dropDuplicates([c if c != "ts" else "ev" for c in BIN_IDENTITY])
-    ok = ok.join(params.select("venue", "slope", "intercept"), "venue", "left")
-    ok = ok.select(F.col("venue").alias("key"), "ev", F.unix_millis("ev").alias("ms"),
-                   F.col("traded_volume").cast("double").alias("x"), "slope", "intercept")
-    return ok.groupBy("key").applyInPandasWithState(
-        advance_fn(60 * 1000, by_day=True), output_schema("string"), STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    params = settle(ar1_fit_full(read_table(spark, tables_dir, "meter_archive"), ["meter_id"], "bucket", "active"), "meter-models")
+    folder = new_subdir(spark, "meter-forecast-stream")
+    run_to_end(start_meter_forecasts(spark, f"{tables_dir}/meter_readings.parquet", folder, params))
+    return meter_forecasts(spark, folder)
+
+
+def start_volume_forecasts(spark: SparkSession, source: str, folder: str, params: DataFrame, schema, since,
+                           max_files: int | None = None):
+    """Forecast each venue's next minute as bins from ``since`` on arrive. A market closes overnight, so each day is a series."""
+    write = forecasting_sink(
+        folder, valid_bins, ["venue", "ts"], F.to_date("ts"), minute_volumes, ["venue", "trade_date"],
+        lambda sums: forecast_next(sums, params, ["venue", "trade_date"], "ts", "volume", "1 minute"))
+    bins = table_stream(spark, source, schema, max_files).where(F.try_to_date("date") >= F.lit(since))
+    return (bins.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write)
+            .trigger(availableNow=True).start())
 
 
 def trade_stream_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,19 +100,11 @@ def trade_stream_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFr
     without earlier days is forecast to stay at its last volume."""
     from sparkcast.plans.meter import ar1_fit_full
     from sparkcast.plans.trades import venue_minute_volume
-    ship_package(spark)
-    hist = venue_minute_volume(spark, tables_dir)
-    first, last = hist.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
+    from sparkcast.session import settle
+    past = venue_minute_volume(spark, tables_dir)
+    first, last = past.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
     cut = first + (last - first) / 2 if first else None
-    params = ar1_fit_full(hist.where(F.to_date("ts") < F.lit(cut)), ["venue"], "ts", "volume")
-    src = f"{tables_dir}/trade_bins.parquet"
-    base = new_subdir(spark, "venue-forecast-stream")
-    bins = table_stream(spark, src, spark.read.parquet(src).schema, None)
-    s = venue_forecast_stream(bins.where(F.try_to_date("date") >= F.lit(cut)), params)
-    q = (s.writeStream.outputMode("append").format("parquet").option("path", f"{base}/sink")
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    out = spark.read.parquet(f"{base}/sink")
-    minute = wall_time(F.timestamp_millis("bucket_ms"))
-    return out.select(F.col("key").alias("venue"), minute.alias("ts"), F.col("value").alias("volume"),
-                      F.timestamp_add("MINUTE", F.lit(1), minute).alias("forecast_ts"), "forecast")
+    params = settle(ar1_fit_full(past.where(F.to_date("ts") < F.lit(cut)), ["venue"], "ts", "volume"), "venue-models")
+    source, folder = f"{tables_dir}/trade_bins.parquet", new_subdir(spark, "venue-forecast-stream")
+    run_to_end(start_volume_forecasts(spark, source, folder, params, spark.read.parquet(source).schema, cut))
+    return latest_per_key(spark, f"{folder}/forecasts", ["venue", "ts"]).drop("trade_date")

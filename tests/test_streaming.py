@@ -100,3 +100,22 @@ def test_stream_volume_forecasts_cover_later_days_only(spark, data_root):
     cut = min(days) + (max(days) - min(days)) / 2
     got = {r[0] for r in trade_stream_volume_forecast(spark, tables).select(F.to_date("ts")).distinct().collect()}
     assert got and min(got) >= cut
+
+
+def test_forecasts_do_not_depend_on_deliveries(spark, data_root):
+    """All readings at once, and in four deliveries, newest first, with a restart, end in the same forecasts."""
+    from sparkcast.plans.meter import active_power, ar1_fit_full
+    from sparkcast.streaming.forecast import meter_forecasts, start_meter_forecasts
+    tables = f"{data_root}/sf0.001"
+    raw = spark.read.parquet(f"{tables}/meter_readings.parquet")
+    params = ar1_fit_full(spark.read.parquet(f"{tables}/meter_archive.parquet"), ["meter_id"], "bucket", "active")
+    source, one, many = (tempfile.mkdtemp(prefix="forecast-") for _ in range(3))
+    buckets.run_to_end(start_meter_forecasts(spark, f"{tables}/meter_readings.parquet", one, params))
+    slices = newest_first(raw)
+    deliver(slices[:2], source)
+    buckets.run_to_end(start_meter_forecasts(spark, source, many, params, max_files=1))
+    deliver(slices[2:], source, start=2)
+    buckets.run_to_end(start_meter_forecasts(spark, source, many, params, max_files=1))
+    whole = meter_forecasts(spark, one)
+    assert_same_rows(meter_forecasts(spark, many), whole.toPandas())
+    assert whole.count() == active_power(spark, tables).count() > 0
