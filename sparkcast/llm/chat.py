@@ -54,8 +54,8 @@ def instruction_template(turns: list[Turn]) -> str:
                    for role, text in turns)
 
 
-#: How many earlier turns the rendering of a turn depends on.
-instruction_template.looks_back = 0
+#: How many earlier turns are rendered with a turn. Here none changes what follows; comparing with one confirms it.
+instruction_template.looks_back = 1
 
 
 def read_turns(piece: str) -> list[Turn]:

@@ -163,9 +163,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: flo
     return result
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` less those that hold a benchmark item; rows without an id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8,
+                  most_chars: int = 16_000_000) -> DataFrame:
+    """``docs`` less the rows whose text holds a benchmark item, as ``find_leaks`` tells. Each row is judged by its
+    own text, whatever its id."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    for block in item_blocks(benchmark, most_chars):
+        sent = spark.sparkContext.broadcast(block)
+
+        def run(batches, sent=sent):
+            items = Items(sent.value, width, least)
+            for b in batches:
+                clean = [not t or next(items.leaks(t), None) is None for t in b.column("text").to_pylist()]
+                yield b.filter(pa.array(clean, pa.bool_()))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

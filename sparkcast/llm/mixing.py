@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from sparkcast.llm.words import SPACES, table, word_count
+from sparkcast.llm.words import table, word_count
 from sparkcast.session import settle
 
 
@@ -154,22 +154,15 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings | None =
     return d.select("row", "d.source_size", "d.target", "d.start", "d.filled", "d.taken", "r.shard")
 
 
-def draw_documents(plan: DataFrame, text: str = "text") -> DataFrame:
+def draw_documents(plan: DataFrame) -> DataFrame:
     """The mixed documents themselves, with the columns that ``plan_mix`` was given.
 
-    A document is returned once for each time the mix takes all of its words, and once more,
-    cut after the last word taken, where a source's last block ends inside it. Documents that
-    are not taken, or have no words, are left out.
+    A document is returned once for each time the mix takes all of its words. The one in which a
+    source's last block ends is taken whole or not at all, whichever leaves the source nearer its
+    target. Documents that are not taken, or have no words, are left out.
     """
-    size = F.col("row.size")
-    whole = F.col("taken") - F.col("taken") % size
-    copies = F.when(size > 0, F.sequence(F.lit(1), F.ceil(F.col("taken") / size).cast("int")))
-    d = plan.where((F.col("taken") > 0) & (size > 0)).withColumn("copy", F.explode(copies))
-    cut = (F.col("copy") * size > F.col("taken"))
-    ends = F.split(F.col("row")[text], rf"(?<=[^{SPACES}])(?=[{SPACES}])")
-    shorter = F.array_join(F.slice(ends, F.lit(1), (F.col("taken") - whole).cast("int")), "")
-    return d.withColumn("row", F.col("row").withField(text, F.when(cut, shorter).otherwise(F.col("row")[text]))) \
-        .select("row.*")
+    times = F.floor(F.try_divide("taken", F.col("row.size")) + 0.5).cast("int")
+    return plan.withColumn("times", times).where("times > 0").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -196,13 +196,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest id stays.
-
-    Rows that share an id stay or go together; rows without an id stay.
-    """
-    found = near_duplicates(docs, shingle_words, distance)
-    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    """``docs`` without near-duplicates: of each group the row that comes first in the table stays, whatever the ids."""
+    rows = settle(docs.select(F.monotonically_increasing_id().alias("at"), F.struct(*[docs[c] for c in docs.columns]).alias("row")), "rows")
+    found = near_duplicates(rows.select(F.col("at").alias("doc_id"), "row.text"), shingle_words, distance)
+    extra = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("at"))
+    return rows.join(extra, "at", "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

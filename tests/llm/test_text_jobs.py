@@ -67,7 +67,11 @@ def test_mix_targets_and_blocks(spark, docs):
     assert all(t <= 3 * r["size"] for t, r in zip(plan["taken"], plan["row"]))
     drawn = mixing.draw_documents(mixing.plan_mix(sized, mixing.cycled_weights(sized), st)).toPandas()
     assert list(drawn.columns) == sized.columns
-    assert sum(len(words(t)) for t in drawn["text"]) == plan["taken"].sum()
+    texts = {r["text"] for r in docs.collect()}
+    assert set(drawn["text"]) <= texts  # whole ones only
+    for source, rows in plan.groupby("source", dropna=False):
+        mine = drawn[drawn["source"].isna() if not isinstance(source, str) else drawn["source"] == source]
+        assert abs(sum(len(words(t)) for t in mine["text"]) - rows["taken"].sum()) <= max(r["size"] for r in rows["row"]) / 2
 
 
 def test_blocks_go_to_highest_quotients(spark):
@@ -182,7 +186,7 @@ def test_leaks_are_found_also_when_reordered(spark):
     assert got == {(1, 9), (2, 9), (6, 9), (None, 9)}
     blocks = decontaminate.find_leaks(docs, bench.union(bench), most_chars=10)
     assert {(r["doc_id"], r["item_id"]) for r in blocks.collect()} == got
-    assert [r["doc_id"] for r in decontaminate.without_leaks(docs, bench).orderBy("doc_id").collect()] == [None, 3, 4, 5]
+    assert [r["doc_id"] for r in decontaminate.without_leaks(docs, bench).orderBy("doc_id").collect()] == [3, 4, 5]
 
 
 def test_tiling_against_search_for_the_longest_match():
@@ -228,3 +232,12 @@ def test_empty_tables(spark, docs):
     assert mixing.plan_mix(none, mixing.cycled_weights(none)).isEmpty()
     bench = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_leaks(docs, bench).isEmpty()
+
+
+def test_filters_judge_each_row_by_its_text(spark):
+    """Rows without an id, repeated rows, and different texts under one id."""
+    a, b = filler(3, 200), filler(4, 200)
+    docs = spark.createDataFrame([(None, a), (None, a), (1, a), (1, b), (2, b), (2, b)], "doc_id long, text string").coalesce(1)
+    assert sorted(r["text"] for r in simhash.keep_one_per_group(docs).collect()) == sorted([a, b])
+    bench = spark.createDataFrame([(9, a)], "item_id long, text string")
+    assert sorted(r["text"] for r in decontaminate.without_leaks(docs, bench).collect()) == [b, b, b]
