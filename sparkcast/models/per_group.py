@@ -11,7 +11,7 @@ from __future__ import annotations
 import traceback
 
 import pandas as pd
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from sparkcast.session import ship_package
 
@@ -69,3 +69,46 @@ def training_mean(pdf: pd.DataFrame, params: dict) -> dict:
 
 
 MEAN_MODEL = T.StructType([T.StructField("n_train", T.LongType()), T.StructField("mean", T.DoubleType())])
+
+
+def fit_from_sums(df: DataFrame, keys: list[str], sums: dict[str, Column], finish, model_schema: T.StructType) -> DataFrame:
+    """Models that need only sums over a group's rows: keys, the model fields, and ``error`` (NULL on success).
+
+    Spark sums up each group in all tasks, so a group may be of any size. ``finish(row) -> dict``
+    makes a model of a group's ``sums``; a failure is recorded for its group as in ``fit_per_group``.
+    """
+    return fit_per_group(df.groupBy(*keys).agg(*[c.alias(name) for name, c in sums.items()]), keys,
+                         lambda pdf, _: finish(pdf.iloc[0].to_dict()), model_schema)
+
+
+def predict_with_models(models: DataFrame, df: DataFrame, keys: list[str], predict: Column, missing: str = "no model") -> DataFrame:
+    """``df`` with ``predicted`` and ``reason``: each row by its group's row of ``models``.
+
+    ``predict`` may use the columns of both. Without a prediction, ``reason`` is the model's
+    ``error``, or ``missing`` for a group that has no model. Rows of a group stay spread over tasks.
+    """
+    m = models.withColumn("_fitted", F.lit(True))
+    same = [df[k].eqNullSafe(m[k]) for k in keys]
+    fields = [m[c] for c in m.columns if c not in keys]
+    found = df.join(m, same, "left").select(*[df[c] for c in df.columns], *fields)
+    reason = F.when(F.col("_fitted").isNull(), missing).otherwise(F.col("error"))
+    return found.withColumn("reason", reason).withColumn("predicted", F.when(F.col("reason").isNull(), predict)) \
+        .select(*df.columns, "predicted", "reason")
+
+
+LINE_MODEL = T.StructType([T.StructField("intercept", T.DoubleType()), T.StructField("slope", T.DoubleType())])
+
+
+def line_sums(x: str, y: str) -> dict[str, Column]:
+    """Exact sums of whole numbers for ``least_squares_line``."""
+    a, b = F.col(x).cast("decimal(18,0)"), F.col(y).cast("decimal(18,0)")
+    return {"n": F.count(F.lit(1)), "x": F.sum(a), "y": F.sum(b), "xx": F.sum(a * a), "xy": F.sum(a * b)}
+
+
+def least_squares_line(s: dict) -> dict:
+    """A line through a group's points; it needs two different ``x``."""
+    n, x, y, xx, xy = (int(s[k]) for k in ("n", "x", "y", "xx", "xy"))
+    if n * xx == x * x:
+        raise FitError("not fitted")
+    slope = (n * xy - x * y) / (n * xx - x * x)
+    return {"slope": slope, "intercept": (y - slope * x) / n}
