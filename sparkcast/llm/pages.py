@@ -27,7 +27,7 @@ FRAME, CONTENT, BESIDE = range(3)
 #: Attribute by which labelled pages mark elements as main text ("yes") or beside it ("no"), with all that they hold.
 LABEL = "data-content"
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<[!?][^>]*>"
-                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
@@ -243,7 +243,7 @@ def labelled_pages() -> list[str]:
         return " ".join(words[(shift + i * 7) % len(words)] for i in range(n)) + "."
 
     bodies = [("article", ""), ("main", ""), ("div", "article-body"), ("div", "post content"), ("div", "entry-content"),
-              ("section", "story text"), ("div", "main"), ("article", "post"), ("", "")]
+              ("section", "story text"), ("div", "main"), ("article", "post"), ("", ""), ("article", ""), ("div", "col"), ("div", "")]
     around = [("nav", "menu"), ("header", "site-header"), ("footer", "site-footer"), ("aside", "sidebar"), ("div", "ad"),
               ("div", "ads advert banner"), ("div", "cookie-notice consent"), ("div", "comments comment"), ("section", "comments"),
               ("div", "sidebar widget"), ("div", "nav navigation menu"), ("div", "footer copyright"), ("div", "header top"),
@@ -271,6 +271,12 @@ def labelled_pages() -> list[str]:
             parts += [f'<p>{filler(20, 3)} <a href="/x">{filler(2, 4)}</a> <b>{filler(5, 5)}</b></p>',
                       f"<blockquote>{filler(15, 6)}</blockquote>", f"<pre>{filler(5, 9)}</pre>",
                       f"<div><p>{filler(12, 2)}</p></div>", f"<table><tr><td>{filler(3, 7)}</td><td>{filler(2, 8)}</td></tr></table>"]
+        if form % 4 == 2:  # links belong to an article too, in lists, in paragraphs of their own and in boxes
+            links = "".join(f'<li><a href="/{j}">{filler(3 + j, j + k)}</a></li>' for j in range(1 + k % 4))
+            parts += [f"<ul>{links}</ul>", f'<p><a href="/y">{filler(5, k)}</a></p>', f"<label>{filler(1, k)}</label>"][k % 2:2 + k % 2]
+        elif form % 4 == 3:
+            parts += [f'<p><a href="/z">{filler(6, k)}</a></p>', f'<div><a href="/w">{filler(1, k)}</a></div>'][:1 + k % 2]
+        boxed = tag == "div" and name in ("", "col")
         name = f' class="{name}"' if name else ""
         if form % 3 == 2:  # something foreign within the article
             for at, side in ((2, sides[5]), (len(parts) + 1, sides[6])):
@@ -278,6 +284,8 @@ def labelled_pages() -> list[str]:
         whole = f'<{tag}{name} {LABEL}="yes">{"".join(parts)}</{tag}>'
         if not tag:  # a plain page without any frame around its text
             whole = "".join(re.sub(r"^<(\w+)\b(?! data)", rf'<\1 {LABEL}="yes"', p) for p in parts)
+        if boxed:  # text in boxes whose names say nothing
+            whole = f'<div class="container"><div class="row">{whole}</div></div>' if form % 2 else f"<div>{whole}</div>"
         wrap = ("<div class=\"wrapper container page\">", "</div>") if form % 2 else ("", "")
         out.append(f"<html><head><title>x</title></head><body>{wrap[0]}{''.join(sides[:3])}{whole}{''.join(sides[3:5])}{wrap[1]}</body></html>")
     return out
