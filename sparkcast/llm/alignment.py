@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +27,27 @@ from sparkcast.session import settle, ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_MARK = "▁"
-COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-ALIGNED = "at long, doc_id long, " + "".join(f"{c} long, " for c in COUNTS) + "groups_sha256 string, rare array<long>"
+ALIGNED = "at long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
+LINKED = f"{ALIGNED}, links array<long>"
+SUMMED = f"{ALIGNED}, n_links long, n_best long, count_sum long, rare array<long>"
 
 
 @dataclass(frozen=True)
 class AlignSettings:
     """``most_parts``: different parts of texts that a worker remembers. ``at_once``: parts
-    encoded together. ``most_sent``: so many of the most
+    encoded together. ``read_at_once``: bytes of text that are held split into parts. ``most_sent``: so many of the most
     frequent id pairs go to every task (24 bytes each); texts are joined with the others."""
 
     most_parts: int = 600_000
     at_once: int = 4000
+    read_at_once: int = 4_000_000
     most_sent: int = 1_000_000
 
 
+def names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
 def align(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """Where each group between common ends begins, in the tokens of both sides; ``a`` and ``b`` hold the tokens' ends.
 
@@ -147,14 +154,12 @@ class Aligner:
         in_groups = np.searchsorted(a_ends[np.array([*in_a[1:], len(a)][:len(in_a)], np.int64) - 1], ends, side="right")
         counts = [np.searchsorted(x, ends, side="right") for x in (a_ends, b_ends)] + [in_groups]
         sizes = np.diff(np.stack(counts), prepend=0).T
-        begin = 0
-        for key, end, size in zip(keys, in_groups.tolist(), sizes.tolist()):
-            self.known[key] = len(self.groups)
-            self.groups.append(";".join(groups[begin:end]))
-            self.sizes.extend(size)
-            begin = end
-        self.ends.extend((len(self.links) + np.searchsorted(link_ends, ends, side="right")).tolist())
-        self.links.extend(pairs.tolist())
+        self.known.update(zip(keys, range(len(self.groups), len(self.groups) + len(keys))))
+        bounds = [0, *in_groups.tolist()]
+        self.groups += [";".join(groups[begin:end]) for begin, end in zip(bounds, bounds[1:])]
+        self.sizes.frombytes(sizes.astype(np.int64).tobytes())
+        self.ends.frombytes((len(self.links) + np.searchsorted(link_ends, ends, side="right")).astype(np.int64).tobytes())
+        self.links.frombytes(pairs.tobytes())
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the parts of all texts, one text after another, and where each text ends. Texts
@@ -214,23 +219,43 @@ def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return total[1:] - total[:-1]
 
 
-def count_pairs(texts: DataFrame, tokenizers, st: AlignSettings) -> DataFrame:
-    """``pair, n, best``: how often ids are linked in all texts, and whether no id is linked more often
-    to the pair's second one. A pair is ``a << 32 | b``. Tasks count parts and only then their links."""
+def slices(batch: pa.RecordBatch, size: int):
+    """A batch's rows in runs of about ``size`` bytes of text; a longer text is a run of its own."""
+    filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(filled // size, prepend=0))
+    for start, end in zip([0, *cuts], [*cuts, len(filled)]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
+def link_texts(texts: DataFrame, tokenizers, st: AlignSettings) -> DataFrame:
+    """Per text its token counts, its groups' number and digest, and ``links``: the pair of ids of each link.
+
+    A pair is ``a << 32 | b``.
+    """
     def run(batches):
         aligner = aligner_of(*tokenizers.value, st)
-        for b in batches:
-            parts, _ = aligner.read(b.column("text").to_pylist())
-            used, times = np.unique(parts, return_counts=True)
-            ends = np.array(aligner.ends)
-            n = ends[used + 1] - ends[used]
-            at = np.repeat(ends[used] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            pairs, where = np.unique(np.array(aligner.links, np.int64)[at], return_inverse=True)
-            counts = np.bincount(where, np.repeat(times, n), len(pairs)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
-
-    pairs = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = settle(pairs, "id-pairs")
+        for b in (part for batch in batches for part in slices(batch, st.read_at_once)):
+            parts, ends = aligner.read(b.column("text").to_pylist())
+            bounds, links = np.array(aligner.ends), np.array(aligner.links, np.int64)
+            n = bounds[parts + 1] - bounds[parts]
+            link_ends = np.concatenate([[0], np.cumsum(n)])
+            linked = links[np.repeat(bounds[parts] - link_ends[:-1], n) + np.arange(link_ends[-1])]
+            sizes = np.array(aligner.sizes).reshape(-1, 3)[parts].T
+            numbers, groups = parts.tolist(), aligner.groups
+            joined = (";".join([groups[k] for k in numbers[i:j]]) for i, j in zip(ends.tolist(), ends[1:].tolist()))
+            digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in joined]
+            yield pa.RecordBatch.from_arrays(
+                [b.column("at"), b.column("doc_id"), *(pa.array(sums(v, ends)) for v in sizes), pa.array(digests, pa.string()),
+                 pa.ListArray.from_arrays(pa.array(link_ends[ends], pa.int32()), pa.array(linked))], names(LINKED))
+
+    return texts.mapInArrow(run, LINKED)
+
+
+def count_pairs(links: DataFrame) -> DataFrame:
+    """``pair, n, best``: how often ids are linked in all texts, and whether no id is linked more often
+    to the pair's second one."""
+    pairs = settle(links.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n")), "id-pairs")
     b = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).alias("b")
     most = pairs.groupBy(b).agg(F.max("n").alias("most"))  # no more rows than the second vocabulary has ids
     return pairs.withColumn("b", b).join(F.broadcast(most), "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -248,38 +273,23 @@ def least_sent(pairs: DataFrame, most: int) -> int:
     return least
 
 
-def sum_links(texts: DataFrame, tokenizers, frequent, st: AlignSettings) -> DataFrame:
-    """Per text its token counts, groups and the sums over its links. Links that are not among the
-    ``frequent`` ones are not in the sums yet but listed in ``rare``."""
+def sum_links(links: DataFrame, frequent) -> DataFrame:
+    """Per text the sums over its links. Links that are not among the ``frequent`` ones are not in the
+    sums yet but listed in ``rare``."""
     def run(batches):
-        aligner = aligner_of(*tokenizers.value, st)
         pairs, counts, best = frequent.value
         for b in batches:
-            parts, ends = aligner.read(b.column("text").to_pylist())
-            used, parts = np.unique(parts, return_inverse=True)
-            bounds = np.array(aligner.ends)
-            n = bounds[used + 1] - bounds[used]
-            at = np.repeat(bounds[used] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            linked = np.array(aligner.links, np.int64)[at]
+            column = b.column("links")
+            linked, ends = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
             place = np.minimum(np.searchsorted(pairs, linked), len(pairs) - 1)
             known = pairs[place] == linked
-            link_ends = np.concatenate([[0], np.cumsum(n)])
-            sizes = np.array(aligner.sizes).reshape(-1, 3)[used].T
-            values = [*sizes, n, sums(np.where(known, best[place], 0), link_ends), sums(np.where(known, counts[place], 0), link_ends)]
-            has_rare = sums(~known, link_ends)[parts] > 0
-            groups = [aligner.groups[k] for k in used.tolist()]
-            digests, rare = [], []
-            for start, end in zip(ends.tolist(), ends[1:].tolist()):
-                mine = parts[start:end]
-                text = ";".join([groups[k] for k in mine.tolist()])
-                digests.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
-                rare.append([x for k in mine[has_rare[start:end]].tolist() for i in range(link_ends[k], link_ends[k + 1])
-                             if not known[i] for x in (int(linked[i]),)])
+            rare_ends = np.concatenate([[0], np.cumsum(~known)])[ends]
             yield pa.RecordBatch.from_arrays(
-                [b.column("at"), b.column("doc_id"), *(pa.array(sums(v[parts], ends)) for v in values), pa.array(digests, pa.string()),
-                 pa.array(rare, pa.list_(pa.int64()))], [c.split()[0] for c in ALIGNED.split(", ")])
+                [*(b.column(c) for c in names(LINKED)[:-1]), pa.array(np.diff(ends).astype(np.int64)),
+                 pa.array(sums(np.where(known, best[place], 0), ends)), pa.array(sums(np.where(known, counts[place], 0), ends)),
+                 pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(linked[~known]))], names(SUMMED))
 
-    return texts.mapInArrow(run, ALIGNED)
+    return links.mapInArrow(run, SUMMED)
 
 
 def align_tokens(docs: DataFrame, vocabulary_file: str, piece_file: str, settings: AlignSettings | None = None) -> DataFrame:
@@ -297,11 +307,12 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, piece_file: str, setting
     with open(vocabulary_file, encoding="utf-8") as v, open(piece_file, "rb") as p:
         tokenizers = spark.sparkContext.broadcast((v.read(), p.read()))
     texts = docs.select(F.monotonically_increasing_id().alias("at"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pairs = settle(count_pairs(texts, tokenizers, st), "id-pairs")
+    links = settle(link_texts(texts, tokenizers, st), "links")
+    pairs = settle(count_pairs(links), "id-pairs")
     least = least_sent(pairs, st.most_sent)
     sent = pairs.where(F.col("n") >= least).orderBy("pair").toPandas()
     columns = [sent[c].to_numpy(np.int64) for c in ("pair", "n", "best")] if len(sent) else [np.array([x]) for x in (-1, 0, 0)]
-    found = settle(sum_links(texts, tokenizers, spark.sparkContext.broadcast(columns), st), "aligned")
+    found = settle(sum_links(links, spark.sparkContext.broadcast(columns)), "aligned")
     rare = (found.select("at", F.explode("rare").alias("pair")).join(pairs.where(F.col("n") < least), "pair")
             .groupBy("at").agg(F.sum("n").alias("more"), F.sum(F.col("best").cast("long")).alias("more_best")))
     found = found.join(rare, "at", "left")
