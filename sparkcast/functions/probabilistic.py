@@ -56,6 +56,11 @@ def log_gamma(x: Column) -> Column:
     return series
 
 
+def beta_nll(log_y: Column, log_rest: Column, alpha: Column, beta: Column) -> Column:
+    """Negative log-likelihood under a beta distribution, from ln y and ln(1 - y) or their means."""
+    return log_gamma(alpha) + log_gamma(beta) - log_gamma(alpha + beta) - (alpha - 1) * log_y - (beta - 1) * log_rest
+
+
 def volume_losses(y: Column, mean: Column, variance: Column, median: Column) -> dict[str, Column]:
     """Negative log-likelihood of a count under three densities with the given mean and variance,
     and its distance from the median. A density that the variance doesn't allow gives NULL."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from sparkcast.functions.times import wall_seconds
 from sparkcast.functions.wire import encode_request, series_json
 from sparkcast.models.autoregression import ar1_on_differences
-from sparkcast.models.seasonal import seasonal_backtest
+from sparkcast.models.seasonal import seasonal_backtest, seasonal_outlook
 from sparkcast.operators.features import difference, future_index, lag_matrix, seasonal_lags
 from sparkcast.operators.resample import fill_grid_gaps, resample_sum
 from sparkcast.operators.scaling import minmax_expr
@@ -270,7 +270,24 @@ def meter_sample_paths(spark: SparkSession, tables_dir: str, num_samples: int =
 
 
 def weekly_backtest(raw: DataFrame, archive: DataFrame) -> DataFrame:
-    """Forecasts of every meter from six past weekly origins, beside what was then consumed.
+    """Forecasts of every meter from six past weekly origins, beside what was then consumed."""
+    return seasonal_backtest(whole_history(raw, archive))
+
+
+def meter_usage_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage_outlook(read_table(spark, tables_dir, "meter_readings"), read_table(spark, tables_dir, "meter_archive"))
+
+
+def usage_outlook(raw: DataFrame, archive: DataFrame, seed: int = 0) -> DataFrame:
+    """What every meter was to use over the next day and week, seen from six past weekly origins.
+
+    Sums are rounded first, so that the order in which Spark adds up readings can't change a path.
+    """
+    return seasonal_outlook(whole_history(raw, archive).withColumn("value", F.round("value", 6)), seed)
+
+
+def whole_history(raw: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every meter's 2-hour consumption (``meter_id, bucket, value``) without gaps.
 
     ``raw`` has readings as exported, ``archive`` older 2-hour sums (``meter_id, bucket, active``).
     Where both have a bucket the readings count; a bucket that neither has is 0.
@@ -280,4 +297,4 @@ def weekly_backtest(raw: DataFrame, archive: DataFrame) -> DataFrame:
     old = archive.groupBy("meter_id", "bucket").agg(F.max("active").alias("archived"))
     both = read.join(old, ["meter_id", "bucket"], "full").select(
         "meter_id", "bucket", F.coalesce("read", "archived", F.lit(0.0)).alias("value"))
-    return seasonal_backtest(fill_grid_gaps(both, ["meter_id"], "bucket", FREQ, {"value": F.lit(0.0)}))
+    return fill_grid_gaps(both, ["meter_id"], "bucket", FREQ, {"value": F.lit(0.0)})

@@ -3,13 +3,17 @@ examples, a shared autoregression and series extents."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from sparkcast.functions.probabilistic import beta_nll
 from sparkcast.models.autoregression import gram_aggs, solve_gram
+from sparkcast.models.beta import fit_beta
 from sparkcast.operators.blocks import join_by_block, owned, with_block_halo
 from sparkcast.operators.scaling import max_normalize_expr
 from sparkcast.operators.splits import contiguous_shard, fraction_cut
-from sparkcast.session import new_subdir, settle
+from sparkcast.session import new_subdir, settle, ship_package
 from sparkcast.sources import read_table
 from sparkcast.sources.panel import fields, long_values, malformed, well_formed, wide_lines, with_usual_fields
 
@@ -169,3 +173,36 @@ def load_series_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("value").alias("n_values"), F.count(F.when(F.col("value").isNull(), 1)).alias("n_missing"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.coalesce(F.bool_and(F.when(F.col("value").isNotNull(), F.col("value") == 0)), F.lit(True)).alias("all_zero"))
+
+
+def load_beta_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare_beta(normalized_wide(wide_lines(raw_panel(spark, tables_dir))))
+
+
+def compare_beta(wide: DataFrame) -> DataFrame:
+    """Per series, how likely a beta and a normal distribution make its normalised load, and which is ``better``.
+
+    Both are fitted on the first four fifths of the file's steps and scored by their mean negative
+    log-likelihood on the others. Only values strictly between 0 and 1 count. Each series becomes one row
+    of sums before anything is fitted, so its length does not matter.
+    """
+    ship_package(wide.sparkSession)
+    train = F.col("step") < fraction_cut(F.col("steps"), 4, 5)
+    s = wide.select("file_id", train.alias("train"), F.posexplode("values").alias("series", "v"))
+    x = F.when((F.col("v") > 0) & (F.col("v") < 1), F.col("v"))
+    s = s.select("file_id", F.col("series").cast("int").alias("series"), F.when(F.col("train"), x).alias("train"),
+                 F.when(~F.col("train"), x).alias("test"))
+    sums = [f(c).alias(f"{c}_{name}") for c in ("train", "test") for name, f in {
+        "n": F.count, "mean": F.avg, "variance": F.var_pop, "log": lambda c: F.avg(F.log(c)),
+        "log_rest": lambda c: F.avg(F.log1p(-F.col(c)))}.items()]
+    s = s.groupBy("file_id", "series").agg(*sums, (F.min("train") < F.max("train")).alias("varied"))
+    varied = [F.when(F.col("varied"), F.col(f"train_{c}")) for c in ("log", "log_rest", "mean", "variance")]
+    s = s.withColumn("fit", fit_beta(*varied)).select("*", "fit.alpha", "fit.beta")
+    apart = F.col("test_mean") - F.col("train_mean")
+    variance = F.when(F.col("varied"), F.col("train_variance"))
+    gaussian = F.log(2 * math.pi * variance) / 2 + (F.col("test_variance") + apart * apart) / (2 * variance)
+    beta = beta_nll(F.col("test_log"), F.col("test_log_rest"), F.col("alpha"), F.col("beta"))
+    s = s.withColumns({"beta_loss": beta, "gaussian_loss": gaussian})
+    better = F.when(F.col("beta_loss") < F.col("gaussian_loss"), "beta").when(F.col("gaussian_loss").isNotNull(), "gaussian")
+    return s.select("file_id", "series", F.col("train_n").alias("n_train"), F.col("test_n").alias("n_test"), "alpha", "beta",
+                    "beta_loss", "gaussian_loss", better.alias("better"))

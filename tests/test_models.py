@@ -3,15 +3,21 @@ recovery, and reproducible sample paths."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sparkcast.models.beta import likeliest_beta
 from sparkcast.models.data_parallel import TrainConfig, evaluate, fit_data_parallel
-from sparkcast.models.lstm import LSTMRegressor, fit_lstm
+from sparkcast.models.lstm import LSTMRegressor, fit_lstm, start_training, train_epoch
 from sparkcast.models.nn import DenseNet, LeNet
 from sparkcast.models.sampling import ar1_sample_paths
+from sparkcast.models.seasonal import seasonal_outlook
 from sparkcast.plans import recurrent
+from sparkcast.plans.panel import compare_beta
 
 
 def numeric_gradient_error(loss_fn, ps, grads, rng, probes=5):
@@ -85,14 +91,78 @@ def test_ar1_sample_paths_are_reproducible_and_partition_free(spark):
     assert abs(a[a.step == 1].value.mean() - 10.0) < 0.6
 
 
-def test_recurrent_forecasts_train_for_30_epochs(spark, data_root, monkeypatch):
-    seen, make = [], recurrent._forecast_group
-
-    def noted(keys, variables, units, epochs, seed):
-        seen.append(epochs)
-        return make(keys, variables, units, epochs, seed)
-
-    monkeypatch.setattr(recurrent, "_forecast_group", noted)
-    recurrent.trade_volume_lstm_forecast(spark, f"{data_root}/sf0.001")
-    recurrent.trade_price_volume_lstm_forecast(spark, f"{data_root}/sf0.001")
-    assert seen == [30, 30]
+def test_stacked_networks_train_like_single_ones():
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(2, 3, 2, 40, 1))
+    mask = np.ones((3, 2, 40))
+    net = LSTMRegressor(1, 3, 1)
+    start = np.stack([start_training(net, seed) for seed in range(3)])
+    together, losses = train_epoch(net, start, 0, x, y, mask)
+    for k in range(3):
+        alone, loss = train_epoch(net, start[k], 0, x[k], y[k], mask[k])
+        assert np.allclose(alone, together[k]) and np.isclose(loss, losses[k])
+
+
+def test_recurrent_forecasts_learn_from_all_days(spark):
+    """A made-up series that swings back after every rise; its last value is a bad forecast."""
+    rng = np.random.default_rng(2)
+    start = pd.Timestamp("2026-03-02 08:00")
+    days = [pd.DataFrame({"key": key, "trade_date": (start + pd.Timedelta(days=d)).date(),
+                          "ts": pd.date_range(start + pd.Timedelta(days=d), periods=510, freq="min"),
+                          "value": size * ((-1.0) ** np.arange(510) + rng.normal(size=510) / 10)})
+            for key, size in (("a", 1), ("b", 50)) for d in range(3)]
+    series = spark.createDataFrame(pd.concat(days)).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    got = recurrent.forecast_scores(recurrent.lstm_forecasts(series, ["key"], ["value"]), ["key"]).toPandas()
+    assert sorted(got.key) == ["a", "b"] and set(got.n_test) == {3 * 153}
+    assert (got.rmse < got.last_value_rmse / 3).all()
+
+
+def test_beta_parameters_of_made_up_samples_are_recovered():
+    rng = np.random.default_rng(3)
+    want = np.array([(0.3, 0.4), (2, 5), (60, 20), (1, 1)])
+    x = np.stack([rng.beta(a, b, 200_000) for a, b in want])
+    a, b = likeliest_beta(np.log(x).mean(1), np.log1p(-x).mean(1), x.mean(1), x.var(1))
+    assert np.allclose(np.stack([a, b], 1), want, rtol=0.02)
+
+
+def test_beta_is_compared_with_gaussian_by_series(spark):
+    rng = np.random.default_rng(4)
+    n = 500
+    # Made-up loads: skewed, constant, nothing at all, and one that has no test values.
+    loads = np.column_stack([rng.beta(0.5, 3, n), np.full(n, 0.5), np.full(n, np.nan), np.where(np.arange(n) < 400, rng.beta(2, 2, n), 1)])
+    rows = [(1, i, n, [None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(loads)]
+    wide = spark.createDataFrame(rows, "file_id long, step long, steps long, values array<double>").repartition(3)
+    got = {r["series"]: r for r in compare_beta(wide).collect()}
+    assert [(got[k]["n_train"], got[k]["n_test"]) for k in range(4)] == [(400, 100), (400, 100), (0, 0), (400, 0)]
+    assert got[0]["better"] == "beta" and [got[k]["better"] for k in (1, 2, 3)] == [None] * 3
+    assert got[1]["alpha"] is None and got[3]["alpha"] is not None and got[3]["beta_loss"] is None
+    a, b, test, train = got[0]["alpha"], got[0]["beta"], loads[400:, 0], loads[:400, 0]
+    density = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b) - (a - 1) * np.log(test) - (b - 1) * np.log(1 - test)
+    assert math.isclose(got[0]["beta_loss"], density.mean(), rel_tol=1e-6)
+    normal = np.log(2 * np.pi * train.var()) / 2 + (test - train.mean()) ** 2 / (2 * train.var())
+    assert math.isclose(got[0]["gaussian_loss"], normal.mean(), rel_tol=1e-6)
+
+    def loss(a, b):
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b) - (a - 1) * np.log(train).mean() - (b - 1) * np.log(1 - train).mean()
+    assert all(loss(a, b) < loss(a * x, b * y) for x, y in ((1.01, 1), (0.99, 1), (1, 1.01), (1, 0.99)))
+
+
+def test_usage_outlook_covers_a_made_up_series(spark):
+    rng = np.random.default_rng(5)
+    n = 2000
+    buckets = pd.date_range("2025-01-01", periods=n, freq="2h")
+    meters = pd.concat([pd.DataFrame({"meter_id": m, "bucket": buckets, "value": 10 + 3 * np.sin(np.arange(n) * np.pi / 6) + rng.normal(size=n)})
+                        for m in range(40)] + [pd.DataFrame({"meter_id": 99, "bucket": buckets[:900], "value": 1.0})])
+    series = spark.createDataFrame(meters).withColumn("bucket", F.col("bucket").cast("timestamp_ntz"))
+    order = ["meter_id", "origin", "span"]
+    got, again = (seasonal_outlook(s).toPandas().sort_values(order, ignore_index=True) for s in (series, series.repartition(5)))
+    pd.testing.assert_frame_equal(got, again)
+    assert len(got) == 40 * 12 and 99 not in set(got.meter_id)
+    assert got.origin.min() == buckets[n - 504] and got.origin.max() == buckets[n - 84]
+    last = got[got.origin == buckets[n - 84]]
+    assert last[last.span == "week"].actual.isna().all() and last[last.span == "day"].actual.notna().all()
+    known = got.dropna()
+    assert 0.7 < ((known.lower <= known.actual) & (known.actual <= known.upper)).mean() < 0.9
+    one = meters[meters.meter_id == 7].value.to_numpy()
+    first = known[(known.meter_id == 7) & (known.origin == buckets[n - 504])].set_index("span").actual
+    assert math.isclose(first["day"], one[n - 503:n - 491].sum()) and math.isclose(first["week"], one[n - 503:n - 419].sum())
