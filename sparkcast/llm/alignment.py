@@ -38,9 +38,9 @@ class AlignSettings:
     encoded together. ``read_at_once``: bytes of text that are held split into parts. ``most_sent``: so many of the most
     frequent id pairs go to every task (24 bytes each); texts are joined with the others."""
 
-    most_parts: int = 600_000
+    most_parts: int = 300_000
     at_once: int = 4000
-    read_at_once: int = 4_000_000
+    read_at_once: int = 1_000_000
     most_sent: int = 1_000_000
 
 
@@ -219,9 +219,9 @@ def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return total[1:] - total[:-1]
 
 
-def slices(batch: pa.RecordBatch, size: int):
-    """A batch's rows in runs of about ``size`` bytes of text; a longer text is a run of its own."""
-    filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+def slices(batch: pa.RecordBatch, sizes: pa.Array, size: int):
+    """A batch's rows in runs whose ``sizes`` add up to about ``size``; a larger row is a run of its own."""
+    filled = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     cuts = np.flatnonzero(np.diff(filled // size, prepend=0))
     for start, end in zip([0, *cuts], [*cuts, len(filled)]):
         if end > start:
@@ -235,7 +235,7 @@ def link_texts(texts: DataFrame, tokenizers, st: AlignSettings) -> DataFrame:
     """
     def run(batches):
         aligner = aligner_of(*tokenizers.value, st)
-        for b in (part for batch in batches for part in slices(batch, st.read_at_once)):
+        for b in (part for batch in batches for part in slices(batch, pc.binary_length(batch.column("text")), st.read_at_once)):
             parts, ends = aligner.read(b.column("text").to_pylist())
             bounds, links = np.array(aligner.ends), np.array(aligner.links, np.int64)
             n = bounds[parts + 1] - bounds[parts]
@@ -273,12 +273,13 @@ def least_sent(pairs: DataFrame, most: int) -> int:
     return least
 
 
-def sum_links(links: DataFrame, frequent) -> DataFrame:
+def sum_links(links: DataFrame, frequent, st: AlignSettings) -> DataFrame:
     """Per text the sums over its links. Links that are not among the ``frequent`` ones are not in the
     sums yet but listed in ``rare``."""
     def run(batches):
+        aligner_of.cache_clear()  # this worker may still remember parts of texts
         pairs, counts, best = frequent.value
-        for b in batches:
+        for b in (part for batch in batches for part in slices(batch, pc.list_value_length(batch.column("links")), st.read_at_once // 4)):
             column = b.column("links")
             linked, ends = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
             place = np.minimum(np.searchsorted(pairs, linked), len(pairs) - 1)
@@ -312,7 +313,7 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, piece_file: str, setting
     least = least_sent(pairs, st.most_sent)
     sent = pairs.where(F.col("n") >= least).orderBy("pair").toPandas()
     columns = [sent[c].to_numpy(np.int64) for c in ("pair", "n", "best")] if len(sent) else [np.array([x]) for x in (-1, 0, 0)]
-    found = settle(sum_links(links, spark.sparkContext.broadcast(columns)), "aligned")
+    found = settle(sum_links(links, spark.sparkContext.broadcast(columns), st), "aligned")
     rare = (found.select("at", F.explode("rare").alias("pair")).join(pairs.where(F.col("n") < least), "pair")
             .groupBy("at").agg(F.sum("n").alias("more"), F.sum(F.col("best").cast("long")).alias("more_best")))
     found = found.join(rare, "at", "left")
