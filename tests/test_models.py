@@ -117,6 +117,25 @@ def test_recurrent_forecasts_learn_from_all_days(spark):
     assert (got.rmse < got.last_value_rmse / 3).all()
 
 
+def test_recurrent_forecasts_fill_minutes_without_values(spark):
+    """A made-up series with gaps is forecast like the one whose gaps are filled."""
+    rng = np.random.default_rng(6)
+    start = pd.Timestamp("2026-03-02 08:00")
+    full = pd.DataFrame({"key": "a", "trade_date": start.date(), "ts": pd.date_range(start, periods=510, freq="min"),
+                         "price": rng.normal(size=510), "volume": rng.normal(size=510)})
+    kept = rng.random(510) < 0.1
+    full.loc[~kept, "volume"] = 0.0
+    full["price"] = full["price"].where(kept).ffill()
+    some, every = (recurrent.lstm_forecasts(spark.createDataFrame(s).withColumn("ts", F.col("ts").cast("timestamp_ntz")), ["key"],
+                                            ["price", "volume"], ("price",), epochs=3).toPandas() for s in (full[kept], full))
+    for column in ("actual", "prediction", "last_value"):
+        assert np.allclose(np.stack(some[column]), np.stack(every[column]), equal_nan=True)
+    scores = recurrent.forecast_scores(spark.createDataFrame(
+        [("a", "x", [1.0, 3.0, float("nan")], [2.0, 6.0, 1.0], [1.0, 1.0, 1.0]), ("a", "x", [5.0], [5.0], [3.0])],
+        "key string, variable string, actual array<double>, prediction array<double>, last_value array<double>"), ["key"]).first()
+    assert scores["n_test"] == 4 and np.allclose(scores[3:], [(10 / 3) ** 0.5, 1, 25 * (10 / 3) ** 0.5, 25, (8 / 3) ** 0.5])
+
+
 def test_beta_parameters_of_made_up_samples_are_recovered():
     rng = np.random.default_rng(3)
     want = np.array([(0.3, 0.4), (2, 5), (60, 20), (1, 1)])
