@@ -2,8 +2,11 @@
 
 A Bradley-Terry model gives each document a score such that the chance of one being preferred
 to another is the logistic function of the difference of their scores. Scores are linear in a
-few measures of the text, so scoring all documents is plain DataFrame work; only the measures
-of a bounded sample of labelled documents come to the driver.
+few measures of the text, so scoring all documents is plain DataFrame work.
+
+The model learns from every pair of a good and a bad labelled document. A pair counts by the difference of
+its scores alone, so documents are summed up by kind and by narrow ranges of score, and only these
+sums are paired.
 """
 
 from __future__ import annotations
@@ -13,23 +16,25 @@ from dataclasses import dataclass
 from math import log
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcast.llm.words import SPACES, table, word_count
+from sparkcast.session import settle, ship_package
 
 
 @dataclass(frozen=True)
 class RankSettings:
-    """``most_labelled``: labelled documents to learn from at most. ``pairs``: preferences drawn
-    from them. ``cut``: the score given at the quantile that parts good from bad."""
+    """``width``: of the ranges of score that labelled documents are summed up by. ``cut``: the score
+    given at the quantile that parts good from bad."""
 
-    most_labelled: int = 20_000
-    pairs: int = 100_000
+    width: float = 0.05
     ridge: float = 1e-3
     rounds: int = 30
     cut: float = 0.3
-    seed: int = 11
 
 
 def measures(text: Column) -> dict[str, Column]:
@@ -50,50 +55,69 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
-def fit_preferences(x: np.ndarray, good: np.ndarray, st: RankSettings) -> tuple[np.ndarray, float]:
-    """Weights, and the score below which the sample's share of bad documents lies."""
-    rng = np.random.default_rng(st.seed)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    w = np.zeros(x.shape[1])
-    if not len(better) or not len(worse):
-        return w, 0.0
-    d = x[rng.choice(better, st.pairs)] - x[rng.choice(worse, st.pairs)]
-    for _ in range(st.rounds):  # Newton's method on the logistic loss of the differences
-        p = 1 / (1 + np.exp(-np.clip(d @ w, -30, 30)))
-        slope = d.T @ (p - 1) / len(d) + st.ridge * w
-        bend = (d * (p * (1 - p))[:, None]).T @ d / len(d) + st.ridge * np.eye(len(w))
+def sum_by_score(known: DataFrame, weights: np.ndarray, mean: np.ndarray, spread: np.ndarray, width: float) -> dict[bool, np.ndarray]:
+    """For good and for bad documents, one row per range of score: their number, the sum of their
+    standardised measures, and of these measures' products with each other."""
+    def run(frames):
+        for pdf in frames:
+            if not len(pdf):
+                continue
+            x = (np.stack(pdf["x"].to_numpy()) - mean) / spread
+            place = pd.DataFrame({"good": pdf["good"].to_numpy(bool), "range": np.floor(x @ weights / width).astype(np.int64)})
+            terms = np.concatenate([np.ones((len(x), 1)), x, (x[:, :, None] * x[:, None]).reshape(len(x), -1)], 1)
+            sums = pd.DataFrame(terms).groupby([place["good"], place["range"]]).sum()
+            yield sums.index.to_frame(index=False).assign(sums=list(sums.to_numpy()))
+
+    parts = known.select("good", "x").mapInPandas(run, "good boolean, range long, sums array<double>")
+    found = parts.groupBy("good", "range").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).orderBy("good", "range").toPandas()
+    return {kind: np.stack(found["sums"][found["good"] == kind].to_numpy()) for kind in (True, False)}
+
+
+def fit_preferences(known: DataFrame, mean: np.ndarray, spread: np.ndarray, st: RankSettings) -> np.ndarray:
+    """Weights of the standardised measures, by Newton's method on the logistic loss of all pairs of a good and a bad document."""
+    k = len(mean)
+    w = np.zeros(k)
+    for _ in range(st.rounds):
+        sums = sum_by_score(known, w, mean, spread, st.width)
+        (n, x, xx), (m, y, yy) = ((a[:, 0], a[:, 1:k + 1], a[:, k + 1:]) for a in (sums[True], sums[False]))
+        p = 1 / (1 + np.exp(-np.clip((x @ w / n)[:, None] - (y @ w / m), -30, 30)))
+        pairs = n.sum() * m.sum()
+        slope = ((p - 1) @ m @ x - n @ (p - 1) @ y) / pairs + st.ridge * w
+        q = p * (1 - p)
+        across = x.T @ q @ y
+        bend = ((q @ m @ xx + n @ q @ yy).reshape(k, k) - across - across.T) / pairs + st.ridge * np.eye(k)
         step = np.linalg.solve(bend, slope)
         w = w - step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    return w, float(np.quantile(x @ w, len(worse) / len(x)))
+    return w
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, settings: RankSettings | None = None) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (``doc_id, text``); higher is better.
 
     ``labels`` has ``doc_id, good`` (boolean; null is passed over) of the documents to learn
-    from. If they are not of both kinds, every score is 0.5. Empty and null texts are scored
-    like others; repeated rows are scored each.
+    from, all of which are used; one with different labels counts as bad. If they are not of both kinds, every score is 0.5. Empty
+    and null texts are scored like others; repeated rows are scored each.
     """
     st = settings or RankSettings()
-    known = (labels.where(F.col("good").isNotNull() & F.col("doc_id").isNotNull())
-             .select(F.col("doc_id").alias("labelled"), "good").dropDuplicates(["labelled"])
-             .orderBy(F.xxhash64("labelled"), "labelled").limit(st.most_labelled))
+    ship_package(docs.sparkSession)
     traits = measures(docs["text"])
-    sample = (docs.join(F.broadcast(known), docs["doc_id"] == F.col("labelled"))
-              .select("labelled", "good", F.array(*[c.cast("double") for c in traits.values()]).alias("x"))
-              .orderBy("labelled").toPandas())
-    if sample["good"].nunique() < 2:
-        return docs.select("doc_id", F.lit(0.5).alias("score"))
-    x = np.stack(sample["x"].to_numpy())
-    mean, spread = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-6)
-    w, middle = fit_preferences((x - mean) / spread, sample["good"].to_numpy(bool), st)
-    weights = w / spread
-    total = F.lit(float(log(st.cut / (1 - st.cut)) - middle - mean @ weights))
-    for c, weight in zip(traits.values(), weights):
-        total = total + c * float(weight)
-    return docs.select("doc_id", (1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
+    measured = settle(docs.select("doc_id", F.array(*[c.cast("double") for c in traits.values()]).alias("x")), "text-measures")
+    labelled = labels.where(F.col("good").isNotNull()).groupBy("doc_id").agg(F.min("good").alias("good"))
+    known = settle(measured.join(labelled, "doc_id").select("good", "x"), "labelled-measures")
+    each = [F.get("x", F.lit(i)) for i in range(len(traits))]
+    totals = known.agg(F.count(F.lit(1)), F.count(F.when(~F.col("good"), 1)), *map(F.avg, each), *map(F.stddev_pop, each)).first()
+    n, bad = totals[:2]
+    if bad in (0, n):
+        return measured.select("doc_id", F.lit(0.5).alias("score"))
+    mean, spread = np.array(totals[2:], float).reshape(2, -1)
+    spread = np.maximum(spread, 1e-6)
+    weights = fit_preferences(known, mean, spread, st) / spread
+    total = sum((c * float(weight) for c, weight in zip(each, weights)), F.lit(0.0))
+    middle = known.agg(F.percentile_approx(total, bad / n, 100_000)).first()[0]  # below it lies the share of bad documents
+    total = total + float(log(st.cut / (1 - st.cut)) - middle)
+    return measured.select("doc_id", (1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -225,6 +225,20 @@ def test_preferences_rank_held_out_documents(spark):
     assert {r["score"] for r in same} == {0.5}
 
 
+def test_preferences_count_every_pair(spark):
+    """Weights from sums by score are those of all pairs, each counted once; every labelled document is one of them."""
+    rng = np.random.default_rng(5)
+    good = np.arange(400) % 4 > 0
+    x = rng.normal(size=(400, 3)) + good[:, None] * [1.0, 0.5, 0.0]
+    known = spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, x)], "good boolean, x array<double>").repartition(3)
+    st = ranking.RankSettings()
+    got = ranking.fit_preferences(known, np.zeros(3), np.ones(3), st)
+    d = (x[good][:, None] - x[~good]).reshape(-1, 3)
+    p = 1 / (1 + np.exp(-d @ got))
+    assert np.abs(d.T @ (p - 1) / len(d) + st.ridge * got).max() < 1e-3  # the slope of the loss of all pairs
+    assert {kind: a[:, 0].sum() for kind, a in ranking.sum_by_score(known, got, np.zeros(3), np.ones(3), st.width).items()} == {True: 300, False: 100}
+
+
 def test_empty_tables(spark, docs):
     none, no_ids = docs.limit(0), spark.createDataFrame([], "doc_id long")
     assert rules.judge(none, no_ids).isEmpty()
