@@ -11,7 +11,9 @@ from __future__ import annotations
 import traceback
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparkcast.session import ship_package
 
@@ -25,27 +27,31 @@ def fit_per_group(df: DataFrame, keys: list[str], train_fn, model_schema: T.Stru
     """One row per group: keys, the model fields, and ``error`` (NULL on success)."""
     ship_package(df.sparkSession)
     params = dict(params or {})
-    key_fields = [df.schema[k] for k in keys]
-    out_schema = T.StructType(key_fields + list(model_schema.fields) + [T.StructField("error", T.StringType())])
-    model_names = [f.name for f in model_schema.fields]
+    out_schema = _fitted_schema(df, keys, model_schema)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = {k: pdf[k].iloc[0] for k in keys}
-        try:
-            fields = train_fn(pdf, params)
-            row.update({n: fields.get(n) for n in model_names})
-            row["error"] = fields.get("error")
-        except FitError as e:
-            row.update({n: None for n in model_names})
-            row["error"] = str(e)
-        except Exception as e:  # a user model's failure is data, not a job failure
-            row.update({n: None for n in model_names})
-            row["error"] = f"{type(e).__name__}: {e}\n{traceback.format_exc(limit=3)}"
-        return pd.DataFrame([row], columns=[f.name for f in out_schema.fields])
+        row = {k: pdf[k].iloc[0] for k in keys} | _fields_or_error(lambda: train_fn(pdf, params), model_schema.names)
+        return pd.DataFrame([row], columns=out_schema.names)
 
     return df.groupBy(*keys).applyInPandas(run, out_schema)
 
 
+def _fitted_schema(df: DataFrame, keys: list[str], model_schema: T.StructType) -> T.StructType:
+    return T.StructType([df.schema[k] for k in keys] + list(model_schema.fields) + [T.StructField("error", T.StringType())])
+
+
+def _fields_or_error(fit, names: list[str]) -> dict:
+    """A model's fields, or the reason why ``fit`` failed."""
+    try:
+        fields = fit()
+        return {n: fields.get(n) for n in names} | {"error": fields.get("error")}
+    except FitError as e:
+        error = str(e)
+    except Exception as e:  # a user model's failure is data, not a job failure
+        error = f"{type(e).__name__}: {e}\n{traceback.format_exc(limit=3)}"
+    return dict.fromkeys(names) | {"error": error}
+
+
 def predict_per_group(models: DataFrame, df: DataFrame, keys: list[str], predict_fn,
                       out_schema: T.StructType) -> DataFrame:
     """Score each group's rows with its own model row (``cogroup`` on the keys)."""
@@ -76,9 +82,18 @@ def fit_from_sums(df: DataFrame, keys: list[str], sums: dict[str, Column], finis
 
     Spark sums up each group in all tasks, so a group may be of any size. ``finish(row) -> dict``
     makes a model of a group's ``sums``; a failure is recorded for its group as in ``fit_per_group``.
+    The sums of many groups go to Python together.
     """
-    return fit_per_group(df.groupBy(*keys).agg(*[c.alias(name) for name, c in sums.items()]), keys,
-                         lambda pdf, _: finish(pdf.iloc[0].to_dict()), model_schema)
+    ship_package(df.sparkSession)
+    schema = _fitted_schema(df, keys, model_schema)
+
+    def run(batches):
+        for b in batches:
+            rows = b.to_pylist()
+            models = [{k: row[k] for k in keys} | _fields_or_error(lambda: finish(row), model_schema.names) for row in rows]
+            yield pa.RecordBatch.from_pylist(models, to_arrow_schema(schema))
+
+    return df.groupBy(*keys).agg(*[c.alias(name) for name, c in sums.items()]).mapInArrow(run, schema)
 
 
 def predict_with_models(models: DataFrame, df: DataFrame, keys: list[str], predict: Column, missing: str = "no model") -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 
+from sparkcast.models.per_group import LINE_MODEL, fit_from_sums, least_squares_line, line_sums
 from sparkcast.plans.images import ingest_image_folder
 from sparkcast.plans.runs import compare_runs
 from sparkcast.plans.trades import score_groups
@@ -67,3 +68,10 @@ def test_image_files_are_read_as_they_were_written(spark, tmp_path):
         assert (r["height"], r["width"], r["channels"]) == seen.shape and r["pixels"] == seen.ravel().tolist()
         assert r["split"] == "test/a %_ü" and r["label"] == (k if k > 1 else None)
     assert [r["path"].rsplit("/", 1)[1] for r in spark.read.parquet(rejected).collect()] == ["5_0_train.png"]
+
+
+def test_models_from_sums_are_made_for_many_groups_together(spark):
+    df = spark.range(40).selectExpr("id % 20 AS g", "id AS x", "2 * id + 1 AS y")
+    models = fit_from_sums(df, ["g"], line_sums("x", "y"), least_squares_line, LINE_MODEL)
+    assert "FlatMapGroups" not in models._jdf.queryExecution().toString()  # one call of Python per group
+    assert {(r["slope"], r["intercept"], r["error"]) for r in models.collect()} == {(2.0, 1.0, None)}
