@@ -75,3 +75,10 @@ def test_models_from_sums_are_made_for_many_groups_together(spark):
     models = fit_from_sums(df, ["g"], line_sums("x", "y"), least_squares_line, LINE_MODEL)
     assert "FlatMapGroups" not in models._jdf.queryExecution().toString()  # one call of Python per group
     assert {(r["slope"], r["intercept"], r["error"]) for r in models.collect()} == {(2.0, 1.0, None)}
+
+
+def test_large_image_files_are_read_in_time_by_their_size(spark, tmp_path):
+    pixels = np.random.default_rng(3).integers(0, 256, (600, 800, 3), np.uint8)
+    (tmp_path / "7_1_test.png").write_bytes(png(pixels))
+    row = ingest_image_folder(spark, f"file://{tmp_path}", new_subdir(spark, "rejected")).first()
+    assert np.array_equal(row["pixels"], pixels.ravel())
