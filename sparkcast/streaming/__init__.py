@@ -32,8 +32,13 @@ def correcting_sink(rows_dir: str, sink: str, prepare, keys: list[str], day: Col
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{rows_dir}/batch_id={batch_id}")
         schema = T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])
         kept = df.sparkSession.read.schema(schema).option("basePath", rows_dir).parquet(f"{rows_dir}/batch_id=*")
-        touched = kept.where(F.col("batch_id") == batch_id).select("day", *keys).distinct()
-        again = kept.join(touched, ["day", *keys], "left_semi").drop("batch_id", "day").distinct()
+        own = kept.where(F.col("batch_id") == batch_id)
+        days = own.select("day").distinct()
+        if kept.where(F.col("batch_id") != batch_id).join(days, "day", "left_semi").isEmpty():
+            again = own.drop("batch_id", "day")  # nothing to correct, and each row is there once
+        else:
+            touched = own.select("day", *keys).distinct()
+            again = kept.join(touched, ["day", *keys], "left_semi").drop("batch_id", "day").distinct()
         summarize(again).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
     return write
 

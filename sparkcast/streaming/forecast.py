@@ -101,7 +101,7 @@ def trade_stream_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFr
     from sparkcast.plans.meter import ar1_fit_full
     from sparkcast.plans.trades import venue_minute_volume
     from sparkcast.session import settle
-    past = venue_minute_volume(spark, tables_dir)
+    past = settle(venue_minute_volume(spark, tables_dir), "minute-volumes")
     first, last = past.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
     cut = first + (last - first) / 2 if first else None
     params = settle(ar1_fit_full(past.where(F.to_date("ts") < F.lit(cut)), ["venue"], "ts", "volume"), "venue-models")
