@@ -34,7 +34,7 @@ SUMMED = f"{ALIGNED}, n_links long, n_best long, count_sum long, rare array<long
 
 @dataclass(frozen=True)
 class AlignSettings:
-    """``most_parts``: different parts of texts that a worker remembers. ``at_once``: parts
+    """``most_parts``: different parts of texts that a worker remembers; beyond that, it keeps the most frequent half. ``at_once``: parts
     encoded together. ``read_at_once``: bytes of text that are held split into parts. ``most_sent``: so many of the most
     frequent id pairs go to every task (24 bytes each); texts are joined with the others."""
 
@@ -83,7 +83,8 @@ def align(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
 
 def linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of both sides that share bytes, and where what they share ends; ``a`` and ``b`` hold the tokens' ends."""
-    ends = np.union1d(a, b)
+    ends = np.sort(np.concatenate([a, b]), kind="stable")  # merges the two
+    ends = ends[np.diff(ends, prepend=-1) > 0]
     return np.searchsorted(a, ends), np.searchsorted(b, ends), ends
 
 
@@ -109,13 +110,15 @@ class Aligner:
         letters = byte_of()
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in json.loads(vocabulary)["model"]["vocab"].items()
                  if all(c in letters for c in token)}
-        self.a = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.a_bytes = {i: token for token, i in ranks.items()}
+        encoding = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a, self.a_text = encoding.encode_ordinary, encoding.decode_bytes
         model = SentencePieceProcessor(model_proto=pieces)
         self.b = model.encode
         self.b_bytes = [piece_bytes(model.id_to_piece(i), model.is_byte(i)) for i in range(model.get_piece_size())]
-        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        self.names = list(map(str, range(max(len(self.a_sizes), len(self.b_sizes)))))
         self.st = st
         self.clear()
 
@@ -126,13 +129,31 @@ class Aligner:
         self.links = array("q")
         self.ends = array("q", [0])
         self.changed: set[int] = set()
+        self.uses = np.zeros(0, np.int64)  # how often texts had each part
+
+    def forget(self) -> None:
+        """Keep the parts that texts have most often, at most half as many as may be remembered, and forget the others."""
+        half = max(self.st.most_parts // 2, 1)
+        keep = self.uses > np.partition(self.uses, -half)[-half]
+        keep[list(self.changed)] = False
+        kept = np.flatnonzero(keep)
+        place = np.where(keep, np.cumsum(keep) - 1, -1).tolist()
+        known = {k: place[i] for k, i in self.known.items() if place[i] >= 0}
+        groups, sizes = [self.groups[i] for i in kept.tolist()], np.array(self.sizes).reshape(-1, 3)[kept]
+        links, ends = links_of(np.array(self.links, np.int64), np.array(self.ends), kept)
+        uses = self.uses[kept] // 2  # so that parts which no longer come are forgotten later
+        self.clear()
+        self.known, self.groups, self.uses = known, groups, uses
+        self.sizes.frombytes(sizes.tobytes())
+        self.links.frombytes(links.tobytes())
+        self.ends = array("q", ends.tobytes())
 
     def learn(self, keys: list, parts: list[str]) -> None:
         """Encode and align parts in one go; where a tokenizer changes the text, find the parts that it changes."""
         joined = " ".join(parts)
         text = f" {joined}".encode()
         a, b = self.a(f" {joined}"), self.b(joined)
-        if b"".join(map(self.a_bytes.__getitem__, a)) != text or b"".join(map(self.b_bytes.__getitem__, b)) != text:
+        if self.a_text(a) != text or b"".join(map(self.b_bytes.__getitem__, b)) != text:
             if len(parts) > 1:
                 half = len(parts) // 2
                 self.learn(keys[:half], parts[:half])
@@ -140,9 +161,10 @@ class Aligner:
                 return
             a, b = [], []
             self.changed.add(len(self.groups))
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_ids, b_ids = np.array(a, np.int64), np.array(b, np.int64)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         in_a, in_b = align(a_ends.tolist(), b_ends.tolist())
-        a_names, b_names = list(map(str, a)), list(map(str, b))
+        a_names, b_names = list(map(self.names.__getitem__, a)), list(map(self.names.__getitem__, b))
         groups = [f"{a_names[i]}|{b_names[j]}" if k - i == m - j == 1 else f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}"
                   for i, k, j, m in zip(in_a, [*in_a[1:], len(a)], in_b, [*in_b[1:], len(b)])]
         # Every part ends with a token of both sides.
@@ -150,7 +172,7 @@ class Aligner:
         if not a:
             ends[:] = 0
         from_a, from_b, link_ends = linked(a_ends, b_ends)
-        pairs = np.array(a, np.int64)[from_a] << 32 | np.array(b, np.int64)[from_b]
+        pairs = a_ids[from_a] << 32 | b_ids[from_b]
         in_groups = np.searchsorted(a_ends[np.array([*in_a[1:], len(a)][:len(in_a)], np.int64) - 1], ends, side="right")
         counts = [np.searchsorted(x, ends, side="right") for x in (a_ends, b_ends)] + [in_groups]
         sizes = np.diff(np.stack(counts), prepend=0).T
@@ -165,13 +187,13 @@ class Aligner:
         """Numbers of the parts of all texts, one text after another, and where each text ends. Texts
         whose bytes a tokenizer changes, and empty ones, have no parts."""
         if len(self.known) > self.st.most_parts:
-            self.clear()
+            self.forget()
         new, split = {}, [text.split(" ") if text else [] for text in texts]
         for i, words in enumerate(split):
-            missing = [w for w in words if w not in self.known]
+            missing = set(words).difference(self.known)
             if not all(w and not w[-1].isspace() for w in missing):
                 split[i] = whole_parts(words)
-                missing = [w for w in split[i] if w not in self.known]
+                missing = set(split[i]).difference(self.known)
             new.update(dict.fromkeys(missing))
         words = [k for k in new if isinstance(k, str)]
         for i in range(0, len(words), self.st.at_once):
@@ -185,7 +207,18 @@ class Aligner:
             if not self.changed or self.changed.isdisjoint(found):
                 parts += found
             ends.append(len(parts))
-        return np.array(parts, np.int64), np.array(ends)
+        numbers = np.array(parts, np.int64)
+        uses = np.bincount(numbers, minlength=len(self.groups))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
+        return numbers, np.array(ends)
+
+
+def links_of(links: np.ndarray, bounds: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links of some parts, one part after another, and where each part's links end, after a 0."""
+    n = bounds[parts + 1] - bounds[parts]
+    ends = np.concatenate([[0], np.cumsum(n)])
+    return links[np.repeat(bounds[parts] - ends[:-1], n) + np.arange(ends[-1])], ends
 
 
 def whole_parts(words: list[str]) -> list:
@@ -237,10 +270,7 @@ def link_texts(texts: DataFrame, tokenizers, st: AlignSettings) -> DataFrame:
         aligner = aligner_of(*tokenizers.value, st)
         for b in (part for batch in batches for part in slices(batch, pc.binary_length(batch.column("text")), st.read_at_once)):
             parts, ends = aligner.read(b.column("text").to_pylist())
-            bounds, links = np.array(aligner.ends), np.array(aligner.links, np.int64)
-            n = bounds[parts + 1] - bounds[parts]
-            link_ends = np.concatenate([[0], np.cumsum(n)])
-            linked = links[np.repeat(bounds[parts] - link_ends[:-1], n) + np.arange(link_ends[-1])]
+            linked, link_ends = links_of(np.array(aligner.links, np.int64), np.array(aligner.ends), parts)
             sizes = np.array(aligner.sizes).reshape(-1, 3)[parts].T
             numbers, groups = parts.tolist(), aligner.groups
             joined = (";".join([groups[k] for k in numbers[i:j]]) for i, j in zip(ends.tolist(), ends[1:].tolist()))

@@ -11,7 +11,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from sparkcast.llm.alignment import AlignSettings, align, align_tokens
+from sparkcast.llm.alignment import Aligner, AlignSettings, align, align_tokens
 from sparkcast.llm.copies import IndexSettings, find_copies, split_buckets
 from sparkcast.llm.spelling import count_words, group_variants, near_words
 
@@ -148,3 +148,19 @@ def test_alignment_against_plain_search(spark, settings):
     got = [tuple(r) for r in align_tokens(docs, *files, settings).collect()]
     assert sorted(got, key=str) == sorted(plain_alignment(texts, folder), key=str)
     assert align_tokens(docs.where("doc_id < 0"), *files).isEmpty()
+
+
+def test_aligner_keeps_frequent_parts():
+    """Made-up texts: what a full memory forgets is rare, and what it keeps is aligned as before."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as v, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as p:
+        aligner = Aligner(v.read(), p.read(), AlignSettings(most_parts=6))
+
+    def seen(word):
+        k = aligner.known[word]
+        return aligner.groups[k], aligner.sizes[3 * k:3 * k + 3], aligner.links[aligner.ends[k]:aligner.ends[k + 1]]
+
+    aligner.read(["one weatherproof two three weatherproof four", "a▁b", "five six weatherproof seven"])
+    before = seen("weatherproof")
+    aligner.read(["eight"])
+    assert set(aligner.known) == {"weatherproof", "eight"} and seen("weatherproof") == before and not aligner.changed
